@@ -45,15 +45,29 @@ def _norm(v):
     return v
 
 
+def _num(v):
+    return float(v) if isinstance(v, int) and not isinstance(v, bool) else v
+
+
 def _rows(df: pd.DataFrame) -> list[tuple]:
     out = []
     for rec in df.itertuples(index=False, name=None):
-        out.append(tuple(_norm(v) for v in rec))
+        out.append(tuple(_num(_norm(v)) for v in rec))
     return out
 
 
 def _key(row):
-    return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
+    out = []
+    for v in row:
+        if v is None:
+            out.append((1, "", 0))
+        elif isinstance(v, bool):
+            out.append((0, "bool", int(v)))
+        elif isinstance(v, (int, float)):
+            out.append((0, "num", float(v)))
+        else:
+            out.append((0, type(v).__name__, v))
+    return tuple(out)
 
 
 def _close(a, b, rel: float) -> bool:

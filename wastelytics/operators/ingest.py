@@ -57,13 +57,19 @@ def dedup_readings(batch: DataFrame, history: DataFrame) -> DataFrame:
     """One reading per container and clock minute; minutes already stored are dropped.
 
     Within a minute the earliest ``received_at`` wins, then the earliest ``measured_at``,
-    then the lowest ``fill_rate`` (NULL last). The device is not part of the key. The
-    choice is a ``min_by`` aggregate, computed partially before the shuffle.
+    then the lowest ``fill_rate`` (NULL last). Copies still tied keep the most complete
+    one (device, temperature, battery present), then the lowest values. The device is not
+    part of the key. The choice is a ``min_by`` aggregate, computed partially before the
+    shuffle.
     """
     b = batch.withColumn("minute", minute_of(F.col("measured_at")))
     fresh = b.join(stored_minutes(history), ["container_id", "minute"], "left_anti")
     fields = [c for c in fresh.columns if c not in ("container_id", "minute")]
-    order = F.struct("received_at", "measured_at", F.col("fill_rate").isNull(), "fill_rate")
+    tail = [c for c in ("device_id", "temperature", "battery_pct") if c in fields]
+    order = F.struct(
+        "received_at", "measured_at", F.col("fill_rate").isNull(), "fill_rate",
+        *[F.col(c).isNull() for c in tail], *tail,
+    )
     return fresh.groupBy("container_id", "minute").agg(F.min_by(F.struct(*fields), order).alias("_r")).select(
         "container_id", "minute", *[F.col("_r." + c).alias(c) for c in fields]
     )
