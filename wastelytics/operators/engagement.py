@@ -153,3 +153,44 @@ def user_impact(users: DataFrame, ledger: DataFrame, signalements: DataFrame, co
         "since",
         F.round(dec("0.27") * c + dec("0.135") * r, 1).cast("double").alias("co2_saved_kg"),
     )
+
+
+def challenge_progress(defis: DataFrame, participations: DataFrame, as_of) -> DataFrame:
+    """Active challenges not yet ended at ``as_of`` (``starts_at`` is ignored), with distinct
+    participants, collective progress and ``progress_pct = r1(progress / max(target, 1) x 100)``."""
+    live = defis.where(F.col("is_active") & (F.col("ends_at").isNull() | (F.col("ends_at") > ts(as_of))))
+    per = participations.groupBy(F.col("defi_id").alias("key_defi")).agg(
+        F.count_distinct("user_id").alias("participant_count"), F.sum("progress").cast("long").alias("collective_progress")
+    )
+    j = live.join(per, "key_defi", "left").fillna({"participant_count": 0, "collective_progress": 0})
+    pct = F.round(F.col("collective_progress").cast("decimal(38,6)") * 100 / F.greatest(F.col("target_value"), F.lit(1)), 1)
+    return j.select(
+        "key_defi", "title", "type", "target_value", "starts_at", "ends_at", "participant_count", "collective_progress",
+        pct.cast("double").alias("progress_pct"),
+    )
+
+
+def enrol_challenges(requests: DataFrame, defis: DataFrame, participations: DataFrame, as_of) -> tuple[DataFrame, DataFrame]:
+    """Bulk enrolment at progress 0; rejects unknown, inactive or ended challenges and repeats.
+
+    ``requests``: ``request_id, defi_id, user_id``. A pair already enrolled, or requested
+    twice in the batch, is a repeat. Returns ``(new participations, outcomes)``.
+    """
+    from pyspark.sql import Window
+
+    d = defis.select(F.col("key_defi").alias("defi_id"), "is_active", "ends_at")
+    have = participations.select("defi_id", "user_id", F.lit(True).alias("_enrolled")).dropDuplicates(["defi_id", "user_id"])
+    w = Window.partitionBy("defi_id", "user_id").orderBy("request_id")
+    r = requests.withColumn("_nth", F.row_number().over(w)).join(d, "defi_id", "left").join(have, ["defi_id", "user_id"], "left")
+    reason = (
+        F.when(F.col("is_active").isNull(), F.lit("unknown_challenge"))
+        .when(~F.col("is_active"), F.lit("inactive_challenge"))
+        .when(F.col("ends_at").isNotNull() & (F.col("ends_at") <= ts(as_of)), F.lit("ended_challenge"))
+        .when(F.col("_enrolled") | (F.col("_nth") > 1), F.lit("already_enrolled"))
+    )
+    out = r.withColumn("reject_reason", reason)
+    new = out.where(F.col("reject_reason").isNull()).select(
+        "defi_id", "user_id", ts(as_of).alias("registered_at"), F.lit(0).alias("progress"), F.lit(False).alias("completed"),
+        F.lit(None).cast("timestamp_ntz").alias("completed_at"),
+    )
+    return new, out.select("request_id", "defi_id", "user_id", "reject_reason")
