@@ -111,7 +111,9 @@ def ellipsoid_ring_area_m2(ring: Column) -> Column:
     approximation of geodesic edges.
     """
     lng0 = ring[0][0]
-    rel = lambda x: F.radians(((x - lng0 + 540) % 360) - 180)
+    def rel(x: Column) -> Column:
+        return F.radians(((x - lng0 + 540) % 360) - 180)
+
     s = _shoelace(ring, lambda x, y: rel(x), lambda x, y: _authalic_y(y))
     return F.abs(s) * AUTHALIC_R2
 

@@ -86,7 +86,9 @@ def infer_cadence(base: DataFrame) -> DataFrame:
     overall = exact_median_by(per.select(F.lit(0).alias("_all"), F.col("median").alias("m")), "_all", "m",
                               F.floor(F.log(F.col("m") + F.lit(1e-6)) * 1000).cast("long"))
     m = overall.select(F.col("median").alias("median_gap_min"))
-    shift = lambda x: F.greatest(F.lit(1), F.bround(F.lit(float(x)) / F.col("median_gap_min"), 0)).cast("int")
+    def shift(x: int) -> Column:
+        return F.greatest(F.lit(1), F.bround(F.lit(float(x)) / F.col("median_gap_min"), 0)).cast("int")
+
     return m.select(
         "median_gap_min", shift(60).alias("shift_1h"), shift(1440).alias("shift_24h"), shift(10080).alias("shift_7d")
     )

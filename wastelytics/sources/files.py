@@ -145,7 +145,9 @@ def read_container_file(spark: SparkSession, path: str, fmt: str = "csv") -> Dat
         arr = F.from_json(F.col("value"), T.ArrayType(elem))
         rows = doc.select(F.posexplode(arr).alias("_pos", "_m"))
         lower = F.transform_keys(F.col("_m"), lambda k, v: F.lower(k))
-        get = lambda *keys: F.coalesce(*[F.element_at(lower, k) for k in keys])
+        def get(*keys: str):
+            return F.coalesce(*[F.element_at(lower, k) for k in keys])
+
         return rows.select(
             (F.col("_pos") + 1).alias("row"),
             get("lat").alias("lat"),
