@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,9 +38,11 @@ def with_row_index(
     """Add ``idx``: the 0-based position of each row within its ``key`` by ``order``.
 
     ``bucket`` must be non-decreasing in ``order`` (for example the hour of the reading
-    time), so that positions in earlier buckets all come first.
+    time), so that positions in earlier buckets all come first. The input is read twice
+    (bucket counts, then numbering), so it is persisted (memory, spilling to disk) rather
+    than recomputed.
     """
-    b = df.withColumn(BUCKET, bucket)
+    b = df.withColumn(BUCKET, bucket).persist(StorageLevel.MEMORY_AND_DISK)
     counts = b.groupBy(key, BUCKET).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(key).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(key, BUCKET, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

@@ -62,7 +62,7 @@ def exact_median_by(df: DataFrame, key: str, value: str, bucket: Column) -> Data
     then the one or two middle ranks are picked by an equi-join on (key, rank).
     """
     ranked = with_row_index(df.select(key, value, F.lit(0).alias("_t")), key, [value, "_t"], bucket, idx="_r")
-    n = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    n = ranked.groupBy(key).agg((F.max("_r") + 1).alias("_n"))
     mids = n.select(
         key, F.floor((F.col("_n") - 1) / 2).cast("long").alias("_lo"), F.ceil((F.col("_n") - 1) / 2).cast("long").alias("_hi")
     )
@@ -76,7 +76,12 @@ def infer_cadence(base: DataFrame) -> DataFrame:
     Per container the median gap between consecutive readings; then the median of those.
     Shifts are ``max(1, round_half_even(x / median))`` for x = 60, 1440, 10080.
     """
-    seq = sequenced(base.select("key_history", "container_id", "measured_at"))
+    return cadence_of_sequence(sequenced(base.select("key_history", "container_id", "measured_at")))
+
+
+def cadence_of_sequence(seq: DataFrame) -> DataFrame:
+    """:func:`infer_cadence` on readings already numbered by :func:`sequenced`."""
+    seq = seq.select("container_id", "measured_at", IDX)
     gaps = over_row_chunks(seq, "container_id", lambda w: {"_prev": F.lag("measured_at", 1).over(w)}, before=1)
     gaps = gaps.where(F.col("_prev").isNotNull()).select(
         "container_id", ((_micros(F.col("measured_at")) - _micros(F.col("_prev"))) / 6e7).alias("gap")
@@ -158,12 +163,13 @@ def row_features(seq: DataFrame, shifts: Shifts, with_target: bool = True, chunk
     return out
 
 
-def training_set(base: DataFrame, density: DataFrame, shifts: Shifts) -> DataFrame:
+def training_set(base: DataFrame, density: DataFrame, shifts: Shifts, seq: DataFrame | None = None) -> DataFrame:
     """The 14 features and the target for every base reading with no NULL field.
 
     ``base`` is :func:`training_base`; ``density`` has ``zone_id, density_km2`` (unrounded).
+    ``seq`` may pass ``sequenced(base)`` when the caller has already computed it.
     """
-    feats = row_features(sequenced(base), shifts)
+    feats = row_features(seq if seq is not None else sequenced(base), shifts)
     dens = F.broadcast(density.select("zone_id", "density_km2"))
     feats = calendar_features(feats).join(dens, "zone_id", "left").withColumn(
         "density_km2", F.coalesce(F.col("density_km2"), F.lit(0.0))

@@ -30,8 +30,17 @@ def _base(t):
     return t._cache["_base"]
 
 
+def _seq(t):
+    """The base numbered per container, persisted: cadence and features share it."""
+    if "_seq" not in t._cache:
+        t._cache["_seq"] = fc.sequenced(_base(t)).persist(StorageLevel.MEMORY_AND_DISK)
+    return t._cache["_seq"]
+
+
 def _shifts(t) -> fc.Shifts:
-    return fc.shifts_of(fc.infer_cadence(_clean(t)))
+    if "_shifts" not in t._cache:
+        t._cache["_shifts"] = fc.shifts_of(fc.cadence_of_sequence(_seq(t)))
+    return t._cache["_shifts"]
 
 
 def _density(t):
@@ -46,7 +55,7 @@ def training_base(spark: SparkSession, root: str) -> DataFrame:
 def infer_cadence(spark: SparkSession, root: str) -> DataFrame:
     """Median reading gap and the row shifts for one hour, one day and one week."""
     t = tables(spark, root)
-    return fc.infer_cadence(_clean(t))
+    return fc.cadence_of_sequence(_seq(t))
 
 
 def calendar_features(spark: SparkSession, root: str) -> DataFrame:
@@ -60,19 +69,19 @@ def calendar_features(spark: SparkSession, root: str) -> DataFrame:
 def lag_features(spark: SparkSession, root: str) -> DataFrame:
     """Row-offset lags and change rate per base reading."""
     t = tables(spark, root)
-    f = fc.row_features(fc.sequenced(_clean(t)), _shifts(t), with_target=False)
+    f = fc.row_features(_seq(t), _shifts(t), with_target=False)
     return f.select("key_history", "container_id", "fill_rate_1h_ago", "fill_rate_24h_ago", "fill_rate_7d_ago", "fill_rate_change_rate")
 
 
 def rolling_features(spark: SparkSession, root: str) -> DataFrame:
     """Trailing mean fill over the previous day and week of rows, current row excluded."""
     t = tables(spark, root)
-    f = fc.row_features(fc.sequenced(_clean(t)), _shifts(t), with_target=False)
+    f = fc.row_features(_seq(t), _shifts(t), with_target=False)
     return f.select("key_history", "container_id", "fill_rate_24h_avg", "fill_rate_7d_avg")
 
 
 def build_training_set(spark: SparkSession, t) -> DataFrame:
-    return fc.training_set(_base(t), _density(t), _shifts(t))
+    return fc.training_set(_base(t), _density(t), _shifts(t), seq=_seq(t))
 
 
 def training_set(spark: SparkSession, root: str) -> DataFrame:
