@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -116,7 +117,9 @@ def accept_readings(validated: DataFrame, history: DataFrame, max_jump: int = MA
     """Deduplicate valid readings against storage, round them, and flag jumps.
 
     The previous level of a kept reading is the latest earlier reading of its container
-    among stored rows (outliers included) and kept rows, else 0.
+    among stored rows (outliers included) and kept rows, else 0. Only stored rows from the
+    batch's earliest reading onwards are sequenced; for everything older, one ``max_by``
+    aggregate keeps each container's latest level (a map-side aggregate, no wide shuffle).
     """
     valid = validated.where(F.col("reject_reason").isNull())
     kept = dedup_readings(valid, history).select(
@@ -127,12 +130,20 @@ def accept_readings(validated: DataFrame, history: DataFrame, max_jump: int = MA
         text_round(F.col("temperature"), TEMP).alias("temperature"),
         text_round(F.col("battery_pct"), PCT).alias("battery_pct"),
         "received_at",
-    )
-    stored = history.join(kept.select("container_id").distinct(), "container_id", "left_semi").select(
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    # One scalar: the earliest kept reading of the whole batch.
+    lo = kept.agg(F.min("measured_at").alias("_lo"))
+    stored = history.select("container_id", "measured_at", "fill_rate").crossJoin(F.broadcast(lo))
+    older = stored.where(F.col("measured_at") < F.col("_lo")).groupBy("container_id").agg(
+        F.max_by(F.struct("measured_at", "fill_rate"), "measured_at").alias("_a")
+    ).select("container_id", "_a.measured_at", "_a.fill_rate")
+    recent = stored.where(F.col("measured_at") >= F.col("_lo")).drop("_lo")
+    touched = kept.select("container_id").distinct()
+    context = older.unionByName(recent).join(touched, "container_id", "left_semi").select(
         "container_id", "measured_at", "fill_rate", F.lit(0).alias("_tie"), F.lit(False).alias("_new")
     )
     new = kept.select("container_id", "measured_at", "fill_rate", F.lit(1).alias("_tie"), F.lit(True).alias("_new"))
-    levels = previous_level(stored.unionByName(new)).where(F.col("_new"))
+    levels = previous_level(context.unionByName(new)).where(F.col("_new"))
     flags = levels.select(
         "container_id", "measured_at", is_jump(F.col("fill_rate"), F.col("previous_fill"), max_jump).alias("is_outlier")
     )
