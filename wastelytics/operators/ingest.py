@@ -54,6 +54,22 @@ def stored_minutes(history: DataFrame) -> DataFrame:
     return history.select("container_id", minute_of(F.col("measured_at")).alias("minute"))
 
 
+def time_bounds(df: DataFrame, col: str = "measured_at"):
+    """The ``(min, max)`` of a time column: one aggregate row read as two scalars."""
+    row = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).first()
+    return (row["lo"], row["hi"]) if row is not None else (None, None)
+
+
+def history_between(history: DataFrame, lo, hi) -> DataFrame:
+    """Stored rows whose clock minute can meet ``[lo, hi]``, as literal bounds so the scan
+    skips row groups and month partitions outside the batch."""
+    if lo is None:
+        return history.limit(0)
+    start = lo.replace(second=0, microsecond=0)
+    end = hi.replace(second=0, microsecond=0) + dt.timedelta(minutes=1)
+    return history.where((F.col("measured_at") >= ts(start)) & (F.col("measured_at") < ts(end)))
+
+
 def dedup_readings(batch: DataFrame, history: DataFrame) -> DataFrame:
     """One reading per container and clock minute; minutes already stored are dropped.
 
@@ -64,7 +80,8 @@ def dedup_readings(batch: DataFrame, history: DataFrame) -> DataFrame:
     shuffle.
     """
     b = batch.withColumn("minute", minute_of(F.col("measured_at")))
-    fresh = b.join(stored_minutes(history), ["container_id", "minute"], "left_anti")
+    lo, hi = time_bounds(batch)
+    fresh = b.join(stored_minutes(history_between(history, lo, hi)), ["container_id", "minute"], "left_anti")
     fields = [c for c in fresh.columns if c not in ("container_id", "minute")]
     tail = [c for c in ("device_id", "temperature", "battery_pct") if c in fields]
     order = F.struct(
@@ -131,13 +148,16 @@ def accept_readings(validated: DataFrame, history: DataFrame, max_jump: int = MA
         text_round(F.col("battery_pct"), PCT).alias("battery_pct"),
         "received_at",
     ).persist(StorageLevel.MEMORY_AND_DISK)
-    # One scalar: the earliest kept reading of the whole batch.
-    lo = kept.agg(F.min("measured_at").alias("_lo"))
-    stored = history.select("container_id", "measured_at", "fill_rate").crossJoin(F.broadcast(lo))
-    older = stored.where(F.col("measured_at") < F.col("_lo")).groupBy("container_id").agg(
+    # One scalar: the earliest kept reading of the whole batch, used as a literal bound.
+    lo, _ = time_bounds(kept)
+    if lo is None:
+        return kept.select("container_id", "measured_at", "device_id", "fill_rate", "temperature", "battery_pct",
+                           F.lit(False).alias("is_outlier"))
+    stored = history.select("container_id", "measured_at", "fill_rate")
+    older = stored.where(F.col("measured_at") < ts(lo)).groupBy("container_id").agg(
         F.max_by(F.struct("measured_at", "fill_rate"), "measured_at").alias("_a")
     ).select("container_id", "_a.measured_at", "_a.fill_rate")
-    recent = stored.where(F.col("measured_at") >= F.col("_lo")).drop("_lo")
+    recent = stored.where(F.col("measured_at") >= ts(lo))
     touched = kept.select("container_id").distinct()
     context = older.unionByName(recent).join(touched, "container_id", "left_semi").select(
         "container_id", "measured_at", "fill_rate", F.lit(0).alias("_tie"), F.lit(False).alias("_new")
