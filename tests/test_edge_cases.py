@@ -212,3 +212,14 @@ def test_serving_needs_a_day_of_rows(spark):
     r = vec.first()
     assert vec.count() == 1 and r.container_id == 1 and r.fill_rate_7d_ago == 4.0
     assert {x.container_id: x.reject_reason for x in refused.collect()} == {2: "insufficient_history"}
+
+
+def test_history_cap_keeps_earliest_per_container(spark):
+    h = hist(spark, [(i, 1 + i % 2, 10, i % 3 == 0, i * 3600) for i in range(30)] + [(100, 1, 10, False, 0)])
+    c = containers(spark, [(1, 0, 70, True, 0.0, 0.0, None), (2, 0, 70, True, 0.0, 0.0, None)])
+    got = timeseries.measurement_history(h, c, "2026-04-01 00:00:00", "2026-05-01 00:00:00", cap=4).collect()
+    per = {}
+    for r in got:
+        per.setdefault(r.container_id, []).append((r.measured_at, r.key_history))
+    assert sorted(per[1]) == [(T0 + dt.timedelta(hours=h_), k) for h_, k in ((0, 0), (2, 2), (4, 4), (6, 6))]
+    assert len(per[2]) == 4 and min(per[2])[0] == T0 + dt.timedelta(hours=1)

@@ -4,9 +4,10 @@ Parquet has no MERGE, so:
 
 * the history is append-only, partitioned by ``month``; an append first removes rows whose
   ``(container_id, clock minute)`` is already stored, which makes a replayed batch a no-op;
-* rollups are written as immutable snapshot versions (``version=N``). A refresh reads the
-  latest version, replaces the refreshed days and writes version N+1, so a day whose new
-  result is empty loses its old rows and readers never see a half-written table.
+* rollups are written per refresh (``refresh=N/day_bucket=D``), touched days only, and a
+  small versioned manifest (one row per day) names the refresh holding each day's current
+  rows. Publishing the manifest is the commit: readers never see a half-written refresh,
+  a rerun changes nothing, and a day whose new result is empty loses its old rows.
 """
 
 from __future__ import annotations
@@ -88,23 +89,33 @@ def _version_of(name: str) -> int | None:
 
 
 def latest_version(spark: SparkSession, path: str) -> int | None:
+    """The newest published manifest version of a rollup table, or None."""
+    manifests = os.path.join(path, "_manifest")
     done = [
-        v for v in (_version_of(n) for n in _list_dirs(spark, path))
-        if v is not None and _exists(spark, os.path.join(path, f"version={v}", "_SUCCESS"))
+        v for v in (_version_of(n) for n in _list_dirs(spark, manifests))
+        if v is not None and _exists(spark, os.path.join(manifests, f"version={v}", "_SUCCESS"))
     ]
     return max(done) if done else None
 
 
-def read_rollup(spark: SparkSession, path: str) -> DataFrame | None:
-    v = latest_version(spark, path)
-    return None if v is None else spark.read.parquet(os.path.join(path, f"version={v}"))
+def _manifest(spark: SparkSession, path: str, version: int) -> DataFrame:
+    return spark.read.parquet(os.path.join(path, "_manifest", f"version={version}"))
+
 
+def read_rollup(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """The current rollup table: for each day, the rows of the refresh that last wrote it.
 
-def _write_version(df: DataFrame, path: str, part: str) -> int:
-    spark = df.sparkSession
-    v = (latest_version(spark, path) or 0) + 1
-    df.write.mode("errorifexists").partitionBy(part).parquet(os.path.join(path, f"version={v}"))
-    return v
+    Data lives in ``refresh=N/day_bucket=D`` partitions; the manifest maps each day to its
+    refresh, and the semi-join on both partition columns lets Spark prune to current files.
+    """
+    v = latest_version(spark, path)
+    if v is None:
+        return None
+    reader = spark.read.option("basePath", path)
+    if schema is not None:
+        reader = reader.schema(T.StructType([*schema.fields, T.StructField("refresh", T.IntegerType())]))
+    data = reader.parquet(os.path.join(path, "refresh=*"))
+    return data.join(F.broadcast(_manifest(spark, path, v)), ["refresh", "day_bucket"], "left_semi").drop("refresh")
 
 
 def refresh_rollups(
@@ -113,22 +124,33 @@ def refresh_rollups(
     """Recompute the hourly and daily rollups for ``days`` (all days when None) and publish them.
 
     ``days`` is a DataFrame with a ``day_bucket`` date column. Each refreshed day is
-    replaced in full with the containers' current zones; other days are carried over.
+    replaced in full with the containers' current zones. Only the refreshed days are
+    written (``refresh=N``); the manifest, one row per day, is what a refresh republishes,
+    so its cost does not grow with the days it leaves alone. A refreshed day with no new
+    rows points at a refresh that holds none, so it loses its old rows.
     """
     spark = history.sparkSession
     rows = history
+    touched = None
     if days is not None:
-        d = days.select("day_bucket").distinct()
-        rows = history.join(F.broadcast(d), F.to_date("measured_at") == F.col("day_bucket"), "left_semi")
+        touched = days.select("day_bucket").distinct().persist()
+        rows = history.join(F.broadcast(touched), F.to_date("measured_at") == F.col("day_bucket"), "left_semi")
     hourly = timeseries.hourly_stats(rows, containers).withColumn("day_bucket", F.to_date("hour_bucket"))
     daily = timeseries.daily_stats(rows, containers, collections, with_hours=True)
     out = {}
     for name, new in (("hourly", hourly), ("daily", daily)):
         target = os.path.join(path, name)
-        old = read_rollup(spark, target)
-        if old is not None and days is not None:
-            keep = old.join(F.broadcast(days.select("day_bucket").distinct()), "day_bucket", "left_anti")
-            new = keep.unionByName(new.select(*keep.columns))
-        v = _write_version(new, target, "day_bucket")
-        out[name] = spark.read.parquet(os.path.join(target, f"version={v}"))
+        old = latest_version(spark, target)
+        n = (old or 0) + 1
+        new.write.mode("errorifexists").partitionBy("day_bucket").parquet(os.path.join(target, f"refresh={n}"))
+        if touched is None:
+            written = spark.read.schema(new.schema).parquet(os.path.join(target, f"refresh={n}"))
+            fresh = written.select("day_bucket").distinct().select("day_bucket", F.lit(n).alias("refresh"))
+        else:
+            fresh = touched.select("day_bucket", F.lit(n).alias("refresh"))
+        if old is not None and touched is not None:
+            carried = _manifest(spark, target, old).join(F.broadcast(touched), "day_bucket", "left_anti")
+            fresh = carried.unionByName(fresh)
+        fresh.coalesce(1).write.mode("errorifexists").parquet(os.path.join(target, "_manifest", f"version={n}"))
+        out[name] = read_rollup(spark, target, new.schema)
     return out

@@ -96,16 +96,16 @@ def measurement_history(
 ) -> DataFrame:
     """Raw readings (outliers included) of active containers in ``[start, end]``, first ``cap`` each.
 
-    The cap is a per-container ``row_number`` limit. Spark plans it as a group limit under
-    the window, so at most ``cap`` rows per container survive before the final sort.
+    Positions come from the skew-safe row sequence (per container and hour), so a container
+    holding most of the readings is not ranked in a single task.
     """
+    from ..functions.sequence import IDX, with_row_index
+
     rows = history.where(F.col("measured_at").between(ts(start), ts(end)))
     rows = known_containers(distinct_readings(rows), containers, active_only=True)
-    w = Window.partitionBy("container_id").orderBy("measured_at", "key_history")
-    return (
-        rows.withColumn("_rn", F.row_number().over(w))
-        .where(F.col("_rn") <= cap)
-        .select("key_history", "container_id", "measured_at", "fill_rate", "temperature", "battery_pct", "is_outlier")
+    ranked = with_row_index(rows, "container_id", ["measured_at", "key_history"], F.date_trunc("hour", "measured_at"))
+    return ranked.where(F.col(IDX) < cap).select(
+        "key_history", "container_id", "measured_at", "fill_rate", "temperature", "battery_pct", "is_outlier"
     )
 
 
