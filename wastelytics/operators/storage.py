@@ -154,3 +154,16 @@ def refresh_rollups(
         fresh.coalesce(1).write.mode("errorifexists").parquet(os.path.join(target, "_manifest", f"version={n}"))
         out[name] = read_rollup(spark, target, new.schema)
     return out
+
+
+def write_feature_store(features: DataFrame, path: str) -> int:
+    """Write the feature table as Parquet and return its row count, counted with
+    ``observe`` during the write. An empty table is an error."""
+    from pyspark.sql import Observation
+
+    seen = Observation("feature_store")
+    features.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    rows = seen.get["rows"]
+    if rows == 0:
+        raise ValueError("the feature table is empty: no base reading has every feature")
+    return rows

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ..functions.exprs import ts_between_dates
 from ..operators import explore
 from ..operators import forecast as fc
-from ..operators import geo
+from ..operators import geo, storage
 from ..operators.readings import base_readings, known_containers
 from .common import AS_OF, output_dir, tables
 
@@ -95,11 +95,8 @@ def training_set(spark: SparkSession, root: str) -> DataFrame:
     feats = build_training_set(spark, t)
     path = output_dir(spark, "training_set")
     store = os.path.join(path, "features")
-    feats.write.mode("overwrite").parquet(store)
+    kept = storage.write_feature_store(feats, store)
     stored = spark.read.parquet(store)
-    kept = stored.count()
-    if kept == 0:
-        raise ValueError("the feature table is empty: no base reading has every feature")
     total = base.count()
     spark.createDataFrame([(total, kept, total - kept)], "base_rows long, feature_rows long, dropped_rows long").write.mode(
         "overwrite"

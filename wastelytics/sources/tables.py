@@ -26,6 +26,55 @@ def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
+# Column defaults of the relational schema, applied when a database row leaves them NULL.
+DEFAULTS = {
+    "fill_history": {"is_outlier": False},
+    "containers": {"capacity_liters": 1000, "fill_rate": 0, "status": "empty", "fill_threshold_pct": 70, "is_active": True},
+    "container_types": {"fill_threshold_pct": 70},
+    "collections": {"fill_rate_after": 0},
+    "routes": {"status": "planifiee"},
+    "route_steps": {"collected": False},
+    "signalements": {"status": "ouvert"},
+    "badges": {"points_value": 0},
+}
+
+
+def load_jdbc_table(
+    spark: SparkSession,
+    url: str,
+    name: str,
+    properties: dict[str, str] | None = None,
+    partition_column: str | None = None,
+    lower_bound: int | None = None,
+    upper_bound: int | None = None,
+    num_partitions: int = 64,
+) -> DataFrame:
+    """Scan one domain table from a database, typed like the Parquet tables.
+
+    With ``partition_column`` (a numeric key such as ``key_history``) and its bounds, the
+    read is split into ``num_partitions`` parallel range queries instead of one connection.
+    Column defaults of the relational schema fill NULLs.
+    """
+    schema = SCHEMAS[name]
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", name)
+    for k, v in (properties or {}).items():
+        reader = reader.option(k, v)
+    if partition_column is not None:
+        reader = (
+            reader.option("partitionColumn", partition_column).option("lowerBound", lower_bound)
+            .option("upperBound", upper_bound).option("numPartitions", num_partitions)
+        )
+    df = reader.load()
+    defaults = DEFAULTS.get(name, {})
+    cols = []
+    for f in schema.fields:
+        c = F.col(f.name).cast(f.dataType) if f.name in df.columns else F.lit(None).cast(f.dataType)
+        if f.name in defaults:
+            c = F.coalesce(c, F.lit(defaults[f.name]).cast(f.dataType))
+        cols.append(c.alias(f.name))
+    return df.select(cols)
+
+
 class Tables:
     """Lazy accessor for the tables under one root: ``Tables(spark, root).containers``."""
 
