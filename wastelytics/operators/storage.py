@@ -118,6 +118,38 @@ def read_rollup(spark: SparkSession, path: str, schema: T.StructType | None = No
     return data.join(F.broadcast(_manifest(spark, path, v)), ["refresh", "day_bucket"], "left_semi").drop("refresh")
 
 
+MAX_SPANS = 512
+
+
+def day_spans(days: DataFrame, col: str, max_spans: int = MAX_SPANS) -> F.Column | None:
+    """A predicate selecting ``col`` on the given days, as literal half-open timestamp spans.
+
+    Consecutive days merge into one span. Literal bounds reach the Parquet scan, so row
+    groups and month partitions outside the days are skipped. The days of a refresh are
+    few (one tick touches a handful). For more than ``max_spans`` days it returns None and
+    the caller filters with a semi-join instead.
+    """
+    import datetime as dt
+
+    from ..functions.exprs import ts
+
+    listed = [r["day_bucket"] for r in days.orderBy("day_bucket").limit(max_spans + 1).collect()]
+    if len(listed) > max_spans:
+        return None
+    spans: list[list[dt.date]] = []
+    for d in listed:
+        if spans and d == spans[-1][1] + dt.timedelta(days=1):
+            spans[-1][1] = d
+        else:
+            spans.append([d, d])
+    cond = F.lit(False)
+    for lo, hi in spans:
+        start = dt.datetime.combine(lo, dt.time())
+        end = dt.datetime.combine(hi + dt.timedelta(days=1), dt.time())
+        cond = cond | ((F.col(col) >= ts(start)) & (F.col(col) < ts(end)))
+    return cond
+
+
 def refresh_rollups(
     history: DataFrame, containers: DataFrame, collections: DataFrame, path: str, days: DataFrame | None = None
 ) -> dict[str, DataFrame]:
@@ -134,7 +166,11 @@ def refresh_rollups(
     touched = None
     if days is not None:
         touched = days.select("day_bucket").distinct().persist()
-        rows = history.join(F.broadcast(touched), F.to_date("measured_at") == F.col("day_bucket"), "left_semi")
+        spans = day_spans(touched, "measured_at")
+        if spans is not None:
+            rows = history.where(spans)
+        else:
+            rows = history.join(F.broadcast(touched), F.to_date("measured_at") == F.col("day_bucket"), "left_semi")
     hourly = timeseries.hourly_stats(rows, containers).withColumn("day_bucket", F.to_date("hour_bucket"))
     daily = timeseries.daily_stats(rows, containers, collections, with_hours=True)
     out = {}
