@@ -223,3 +223,21 @@ def test_history_cap_keeps_earliest_per_container(spark):
         per.setdefault(r.container_id, []).append((r.measured_at, r.key_history))
     assert sorted(per[1]) == [(T0 + dt.timedelta(hours=h_), k) for h_, k in ((0, 0), (2, 2), (4, 4), (6, 6))]
     assert len(per[2]) == 4 and min(per[2])[0] == T0 + dt.timedelta(hours=1)
+
+
+def test_containers_near_probe_points(spark):
+    c = containers(spark, [(1, 0, 70, True, 4.83, 45.76, None), (2, 0, 70, True, 4.83, 45.76 + 900 / 111_130, None),
+                           (3, 0, 70, True, 4.83, 45.76 + 1100 / 111_130, None), (4, 0, 70, False, 4.83, 45.76, None)])
+    pts = spark.createDataFrame([(7, 4.83, 45.76)], "point_id long, lng double, lat double")
+    assert {r.key_container for r in geo.containers_near(c, pts, 1000).collect()} == {1, 2}
+
+
+def test_history_series_shapes_agree(spark):
+    h = hist(spark, [(i, 1, 10 + i, False, i * 900) for i in range(8)])
+    c = containers(spark, [(1, 0, 70, True, 0.0, 0.0, None)])
+    raw = timeseries.history_series(h, c, "2026-04-01 00:00:00", "2026-04-02 00:00:00", "raw")
+    hourly = timeseries.history_series(h, c, "2026-04-01 00:00:00", "2026-04-01 23:00:00", "hourly")
+    daily = timeseries.history_series(h, c, "2026-04-01 00:00:00", "2026-04-01 00:00:00", "daily")
+    assert raw.columns == hourly.columns == daily.columns
+    assert raw.count() == 8 and sum(r.measurement_count for r in hourly.collect()) == 8
+    assert daily.first().measurement_count == 8

@@ -156,3 +156,29 @@ def zone_geometry_check(zones: DataFrame) -> DataFrame:
         bb["max_lat"].alias("max_lat"),
         G.planar_area(p).alias("planar_area"),
     )
+
+
+def containers_near(containers: DataFrame, points: DataFrame, radius_m: float = 1000.0) -> DataFrame:
+    """Active containers within ``radius_m`` metres (inclusive) of each probe point.
+
+    ``points`` has ``point_id, lng, lat``. Containers sit in grid cells a little larger
+    than the radius; each probe explores the neighbouring cells it can reach (wider in
+    longitude at high latitude), then the exact ground distance filters the candidates.
+    """
+    cell_deg = radius_m / 100_000.0 * 1.2
+    a = containers.where(F.col("is_active")).select(
+        "key_container", F.col("lng").alias("_lng2"), F.col("lat").alias("_lat2"),
+        G.cell(F.col("lng"), cell_deg).alias("_cx"), G.cell(F.col("lat"), cell_deg).alias("_cy"),
+    )
+    span_x = F.ceil(F.lit(radius_m) / G.metres_per_degree_lng(F.col("lat")) / F.lit(cell_deg)).cast("long")
+    span_y = F.ceil(F.lit(radius_m) / G.metres_per_degree_lat(F.col("lat")) / F.lit(cell_deg)).cast("long")
+    cx, cy = G.cell(F.col("lng"), cell_deg), G.cell(F.col("lat"), cell_deg)
+    probe = (
+        points.select("point_id", "lng", "lat")
+        .withColumn("_cx", F.explode(F.sequence(cx - span_x, cx + span_x)))
+        .withColumn("_cy", F.explode(F.sequence(cy - span_y, cy + span_y)))
+    )
+    d = G.ground_distance_m(F.col("lng"), F.col("lat"), F.col("_lng2"), F.col("_lat2"))
+    return probe.join(a, ["_cx", "_cy"]).select("point_id", "key_container", d.alias("distance_m")).where(
+        F.col("distance_m") <= radius_m
+    )

@@ -126,6 +126,46 @@ def history_series_hourly(history: DataFrame, containers: DataFrame, start: str,
     )
 
 
+def history_series(
+    history: DataFrame,
+    containers: DataFrame,
+    start: str,
+    end: str,
+    granularity: str = "raw",
+    collections: DataFrame | None = None,
+    cap: int = 10_000,
+) -> DataFrame:
+    """One series shape (``container_id, bucket, avg/min/max fill, measurement_count``) for
+    active containers, from raw readings, hourly or daily rollups.
+
+    ``raw`` keeps outliers and the earliest ``cap`` readings per container with a count of
+    1 each; ``hourly`` and ``daily`` use clean readings. Daily compares dates, so ``end``
+    includes its whole day.
+    """
+    active = containers.where(F.col("is_active"))
+    if granularity == "raw":
+        rows = measurement_history(history, containers, start, end, cap)
+        return rows.select(
+            "container_id", F.col("measured_at").alias("bucket"), F.col("fill_rate").alias("avg_fill_rate"),
+            F.col("fill_rate").alias("min_fill_rate"), F.col("fill_rate").alias("max_fill_rate"),
+            F.lit(1).alias("measurement_count"),
+        )
+    if granularity == "hourly":
+        return history_series_hourly(history, containers, start, end)
+    if granularity == "daily":
+        s_day, e_day = ts(start).cast("date"), ts(end).cast("date")
+        rows = history.where((F.to_date("measured_at") >= s_day) & (F.to_date("measured_at") <= e_day))
+        coll = collections if collections is not None else history.sparkSession.createDataFrame(
+            [], "container_id long, collected_at timestamp_ntz"
+        )
+        d = daily_stats(rows, active, coll)
+        return d.select(
+            "container_id", F.col("day_bucket").cast("timestamp_ntz").alias("bucket"), "avg_fill_rate", "min_fill_rate",
+            "max_fill_rate", "measurement_count",
+        )
+    raise ValueError(f"unknown granularity {granularity!r}")
+
+
 def usage_heatmap(history: DataFrame, start: str, end: str) -> DataFrame:
     """Clean readings by weekday (Monday = 1) and hour, in ``[start, end]`` inclusive."""
     rows = history.where(~F.col("is_outlier") & F.col("measured_at").between(ts(start), ts(end)))
