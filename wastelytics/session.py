@@ -31,11 +31,14 @@ def configure(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job outputs.
 
-    It is the session's ``spark.checkpoint.dir``. Only when the session names none (a
-    developer laptop) is a private temporary folder created and registered.
+    It is the session's ``spark.checkpoint.dir``. Only a local-mode session that names none
+    (a developer laptop) gets a private temporary folder; on a cluster the setting is
+    required, because a machine-local folder is not visible to the executors.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         path = tempfile.mkdtemp(prefix="wastelytics-")
         spark.sparkContext.setCheckpointDir(path)
     elif not spark.sparkContext.getCheckpointDir():
