@@ -128,14 +128,23 @@ def start_container_state(spark: SparkSession, out: str):
     )
 
 
-def container_state_result(spark: SparkSession, out: str) -> DataFrame:
+def container_state_result(spark: SparkSession, out: str, history: DataFrame) -> DataFrame:
+    """The streamed per-container level, with jump counts of the complete series.
+
+    The latest level is order-independent (``max_by`` on the reading time) and comes from
+    the checkpointed state. Jump flags written at arrival depend on arrival order, so the
+    count uses the flags recomputed over stored and appended rows.
+    """
     s = spark.read.parquet(os.path.join(out, "container_state"))
-    return s.select(
+    jumps = appended_readings(spark, history, out).groupBy("container_id").agg(
+        F.count_if(F.col("is_outlier")).alias("_jumps")
+    )
+    return s.join(jumps, "container_id", "left").select(
         "container_id",
         F.col("_last.fill_rate").alias("fill_rate"),
         fill_status(F.col("_last.fill_rate")).alias("status"),
         F.col("_last.measured_at").alias("last_updated"),
-        F.coalesce(F.col("jump_count"), F.lit(0)).alias("jump_count"),
+        F.coalesce(F.col("_jumps"), F.lit(0)).alias("jump_count"),
     )
 
 
