@@ -241,3 +241,12 @@ def test_history_series_shapes_agree(spark):
     assert raw.columns == hourly.columns == daily.columns
     assert raw.count() == 8 and sum(r.measurement_count for r in hourly.collect()) == 8
     assert daily.first().measurement_count == 8
+
+
+def test_jump_previous_level_found_beyond_lookback(spark):
+    old = hist(spark, [(1, 1, 90, False, -30 * 86400), (2, 2, 50, False, -3600)])
+    c = containers(spark, [(1, 0, 70, True, 0.0, 0.0, None), (2, 0, 70, True, 0.0, 0.0, None)])
+    raw = spark.createDataFrame([(1, None, 10.0, None, None, T0, T0), (2, None, 95.0, None, None, T0, T0)], SCHEMAS["incoming_readings"])
+    v = ingest.validate_readings(raw, c, "2026-05-01 00:00:00")
+    got = {r.container_id: r.is_outlier for r in ingest.accept_readings(v, old).collect()}
+    assert got == {1: True, 2: True}

@@ -46,3 +46,19 @@ def test_per_container_windows_are_split(spark, sf001):
             # A container-only window may only run over the per-(container, hour) count
             # table, ordered by bucket, to turn counts into offsets.
             assert "_bucket" in keys or "_chunk" in keys or "container_id" not in keys or order.startswith("_bucket"), (keys, order)
+
+
+def test_touched_day_refresh_pushes_time_bounds(spark, sf001):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from wastelytics.operators import storage
+    from wastelytics.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+    days = spark.createDataFrame([(dt.date(2026, 4, 2),), (dt.date(2026, 4, 3),), (dt.date(2026, 4, 9),)], "day_bucket date")
+    cond = storage.day_spans(days, "measured_at")
+    p = plan(t.fill_history.where(cond).select("container_id", F.col("fill_rate")))
+    assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(measured_at,2026-04-02", p)
+    assert re.search(r"LessThan\(measured_at,2026-04-04", p) and re.search(r"LessThan\(measured_at,2026-04-10", p)

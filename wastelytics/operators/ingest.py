@@ -130,13 +130,16 @@ def flag_outliers(history: DataFrame, max_jump: int = MAX_JUMP) -> DataFrame:
     )
 
 
-def accept_readings(validated: DataFrame, history: DataFrame, max_jump: int = MAX_JUMP) -> DataFrame:
+def accept_readings(
+    validated: DataFrame, history: DataFrame, max_jump: int = MAX_JUMP, lookback: dt.timedelta = dt.timedelta(days=7)
+) -> DataFrame:
     """Deduplicate valid readings against storage, round them, and flag jumps.
 
     The previous level of a kept reading is the latest earlier reading of its container
     among stored rows (outliers included) and kept rows, else 0. Only stored rows from the
-    batch's earliest reading onwards are sequenced; for everything older, one ``max_by``
-    aggregate keeps each container's latest level (a map-side aggregate, no wide shuffle).
+    batch's earliest reading onwards are sequenced. For older history, a ``max_by``
+    aggregate keeps each container's latest level, looked up first within ``lookback`` of
+    the batch and, only for containers silent that long, in the rest of their history.
     """
     valid = validated.where(F.col("reject_reason").isNull())
     kept = dedup_readings(valid, history).select(
@@ -154,11 +157,26 @@ def accept_readings(validated: DataFrame, history: DataFrame, max_jump: int = MA
         return kept.select("container_id", "measured_at", "device_id", "fill_rate", "temperature", "battery_pct",
                            F.lit(False).alias("is_outlier"))
     stored = history.select("container_id", "measured_at", "fill_rate")
-    older = stored.where(F.col("measured_at") < ts(lo)).groupBy("container_id").agg(
-        F.max_by(F.struct("measured_at", "fill_rate"), "measured_at").alias("_a")
-    ).select("container_id", "_a.measured_at", "_a.fill_rate")
     recent = stored.where(F.col("measured_at") >= ts(lo))
-    touched = kept.select("container_id").distinct()
+    touched = kept.select("container_id").distinct().persist(StorageLevel.MEMORY_AND_DISK)
+
+    def latest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("container_id").agg(
+            F.max_by(F.struct("measured_at", "fill_rate"), "measured_at").alias("_a")
+        ).select("container_id", "_a.measured_at", "_a.fill_rate")
+
+    # Each container's level just before the batch: searched in a bounded lookback first
+    # (literal bounds, so the scan is pruned); only containers silent for the whole
+    # lookback need the older history, and only theirs is read.
+    since = lo - lookback
+    near = latest(stored.where((F.col("measured_at") >= ts(since)) & (F.col("measured_at") < ts(lo)))).join(
+        touched, "container_id", "left_semi"
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    silent = touched.join(near.select("container_id"), "container_id", "left_anti")
+    older = near
+    if not silent.isEmpty():
+        far = latest(stored.where(F.col("measured_at") < ts(since)).join(silent, "container_id", "left_semi"))
+        older = near.unionByName(far)
     context = older.unionByName(recent).join(touched, "container_id", "left_semi").select(
         "container_id", "measured_at", "fill_rate", F.lit(0).alias("_tie"), F.lit(False).alias("_new")
     )
