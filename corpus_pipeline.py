@@ -35,8 +35,10 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document of least doc_id of each class of equal or nearly equal texts."""
-    found = near_duplicates.classes(docs.select(F.struct("*").alias("row"), "doc_id", "text"))
-    return found.where("is_first").select("row.*")
+    # Other columns get names that the operator doesn't use; the text is stored only once.
+    own = {name: f"own {n}" for n, name in enumerate(docs.columns) if name not in ("doc_id", "text")}
+    found = near_duplicates.classes(docs.withColumnsRenamed(own)).where("is_first")
+    return found.select([F.col(f"`{own.get(name, name)}`").alias(name) for name in docs.columns])
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

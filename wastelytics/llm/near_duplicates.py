@@ -124,10 +124,10 @@ def classes(docs: DataFrame) -> DataFrame:
     links = both.select("a", "b", _similarity("left", "right").alias("similarity")).where(F.col("similarity") >= SIMILARITY)
 
     rooted = nodes.join(components(links), "node", "left").select("__key", F.coalesce("root", "node").alias("__class"))
-    placed = signed.drop("__bands").join(rooted, "__key")
+    placed = signed.select("__row", "__key", "doc_id").join(rooted, "__key")
     firsts = placed.groupBy("__class").agg(F.min(F.struct(F.col("doc_id").isNull().alias("n"), "doc_id", "__row")).alias("__first"))
-    out = placed.join(firsts, "__class").withColumns({"class_id": F.col("__first.doc_id"), "is_first": F.col("__row") == F.col("__first.__row")})
-    return out.drop("__row", "__key", "__class", "__first")
+    decided = placed.join(firsts, "__class").select("__row", F.col("__first.doc_id").alias("class_id"), (F.col("__row") == F.col("__first.__row")).alias("is_first"))
+    return signed.drop("__key", "__bands").join(decided, "__row").drop("__row")
 
 
 def document_classes(spark: SparkSession, root: str) -> DataFrame:
