@@ -58,7 +58,6 @@ def test_touched_day_refresh_pushes_time_bounds(spark, sf001):
 
     t = Tables(spark, sf001)
     days = spark.createDataFrame([(dt.date(2026, 4, 2),), (dt.date(2026, 4, 3),), (dt.date(2026, 4, 9),)], "day_bucket date")
-    cond = storage.day_spans(days, "measured_at")
-    p = plan(t.fill_history.where(cond).select("container_id", F.col("fill_rate")))
+    p = plan(storage.rows_of_days(t.fill_history, days, "measured_at").select("container_id", F.col("fill_rate")))
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(measured_at,2026-04-02", p)
-    assert re.search(r"LessThan\(measured_at,2026-04-04", p) and re.search(r"LessThan\(measured_at,2026-04-10", p)
+    assert re.search(r"LessThan\(measured_at,2026-04-10", p)

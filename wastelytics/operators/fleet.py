@@ -89,7 +89,9 @@ def container_page(
     per_page: int = 20,
 ) -> DataFrame:
     """One page of the filtered container list, ordered by key, with the unpaged total."""
-    per_page = max(1, min(int(per_page), 100))
+    if not 1 <= int(per_page) <= 100:
+        raise ValueError("per_page must lie between 1 and 100")
+    per_page = int(per_page)
     page = max(1, int(page))
     conds = []
     if is_active is not None:

@@ -223,8 +223,8 @@ def serving_features(
         F.max(F.when(r == s1, f)).alias("_r1"),
         F.max(F.when(r == s24, f)).alias("_r24"),
         F.max(F.when(r == s7d, f)).alias("_r7"),
-        F.avg(F.when((r >= 1) & (r <= s24), f)).alias("_m24"),
-        F.avg(F.when((r >= 1) & (r <= s7d), f)).alias("_m7"),
+        (F.sum(F.when((r >= 1) & (r <= s24), f)).cast("double") / F.count_if((r >= 1) & (r <= s24))).alias("_m24"),
+        (F.sum(F.when((r >= 1) & (r <= s7d), f)).cast("double") / F.count_if((r >= 1) & (r <= s7d))).alias("_m7"),
     )
     dims = containers.where(F.col("is_active")).select(
         F.col("key_container").alias("container_id"), "capacity_liters", "type_id", "zone_id"

@@ -259,12 +259,18 @@ def apply_zone_changes(zones: DataFrame, changes: DataFrame, dependants: dict[st
     # Postal codes held after the batch: stored codes of untouched zones plus proposed ones.
     proposed = ch.where(F.col("op").isin("insert", "update") & F.col("postal_code").isNotNull())
     dup_code = Window.partitionBy("postal_code")
-    taken = zones.join(ch.where(F.col("op").isin("update", "delete")).select("key_zone"), "key_zone", "left_anti").select(
-        "postal_code", F.lit(1).alias("_stored")
-    ).where(F.col("postal_code").isNotNull())
-    clash = proposed.select("change_id", "postal_code", F.count(F.lit(1)).over(dup_code).alias("_same")).join(
-        taken, "postal_code", "left"
-    ).where((F.col("_same") > 1) | F.col("_stored").isNotNull()).select("change_id", F.lit(True).alias("_clash"))
+    counted = proposed.select("change_id", "postal_code", F.count(F.lit(1)).over(dup_code).alias("_same"))
+    # A change frees its zone's code only by deleting the zone or by giving it another code, and
+    # only if it is accepted itself: a rejected one may make others clash, so look again.
+    freeing = ch.where((F.col("_nth") == 1) & ((F.col("op") == "delete") | ((F.col("op") == "update") & F.col("postal_code").isNotNull())))
+    clash, known = None, -1
+    while clash is None or clash.count() > known:
+        known = -1 if clash is None else clash.count()
+        accepted = freeing if clash is None else freeing.join(clash, "change_id", "left_anti")
+        taken = zones.join(accepted.select("key_zone"), "key_zone", "left_anti").where(F.col("postal_code").isNotNull())
+        clash = counted.join(taken.select("postal_code", F.lit(1).alias("_stored")).distinct(), "postal_code", "left").where(
+            (F.col("_same") > 1) | F.col("_stored").isNotNull()
+        ).select("change_id", F.lit(True).alias("_clash")).checkpoint()
     ch = ch.join(clash, "change_id", "left")
     reason = (
         F.when(~F.col("op").isin("insert", "update", "delete"), F.lit("unknown_op"))
@@ -350,11 +356,12 @@ def _close_pairs(left: DataFrame, right: DataFrame, radius_m: float, lk: str, rk
     return probe.join(r, ["_cx", "_cy"]).where(d <= radius_m).select(lk, rk)
 
 
-def dedup_container_import(valid: DataFrame, containers: DataFrame, radius_m: float = 1.0, max_rounds: int = 100) -> DataFrame:
+def dedup_container_import(valid: DataFrame, containers: DataFrame, radius_m: float = 1.0) -> DataFrame:
     """Mark rows within ``radius_m`` of an active container or of an earlier accepted row.
 
     Greedy in file order, resolved in rounds: a row with no undecided earlier neighbour is
-    accepted, and its later neighbours are dropped; each round is checkpointed. Returns
+    accepted, and its later neighbours are dropped; each round is checkpointed. Every round accepts at least the first undecided
+    row, so it ends with all rows decided, however long a chain of close points is. Returns
     ``row`` and ``duplicate`` (boolean) for every valid row.
     """
     active = containers.where(F.col("is_active")).select("key_container", "lng", "lat")
@@ -364,9 +371,7 @@ def dedup_container_import(valid: DataFrame, containers: DataFrame, radius_m: fl
     edges = edges.checkpoint()
     undecided = cand.select("row").checkpoint()
     accepted = None
-    for _ in range(max_rounds):
-        if undecided.isEmpty():
-            break
+    while not undecided.isEmpty():
         live = edges.join(undecided, "row", "left_semi").join(undecided.withColumnRenamed("row", "later"), "later", "left_semi")
         blocked = live.select(F.col("later").alias("row")).distinct()
         take = undecided.join(blocked, "row", "left_anti").checkpoint()

@@ -17,9 +17,12 @@ READING_COLS = ("key_history", "device_id", "fill_rate", "temperature", "battery
 
 
 def distinct_readings(history: DataFrame, cols: Sequence[str] = READING_COLS) -> DataFrame:
-    """One row per ``(container_id, measured_at)``: the stored row with the lowest key."""
+    """One row per ``(container_id, measured_at)``: the stored row with the lowest key.
+
+    Appended readings have no key yet; they count if no stored row has that time.
+    """
     cols = [c for c in cols if c != "key_history"]
-    packed = F.min_by(F.struct("key_history", *cols), "key_history").alias("_r")
+    packed = F.min_by(F.struct("key_history", *cols), F.struct(F.col("key_history").isNull(), "key_history")).alias("_r")
     return history.groupBy("container_id", "measured_at").agg(packed).select(
         "container_id", "measured_at", *[F.col("_r." + c).alias(c) for c in ["key_history", *cols]]
     )

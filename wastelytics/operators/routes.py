@@ -22,7 +22,9 @@ def route_page(
     per_page: int = 20,
 ) -> DataFrame:
     """One page of routes, newest scheduled first (NULL dates first), then by key."""
-    per_page = max(1, min(int(per_page), 100))
+    if not 1 <= int(per_page) <= 100:
+        raise ValueError("per_page must lie between 1 and 100")
+    per_page = int(per_page)
     page = max(1, int(page))
     rows = routes
     if zone_id is not None:

@@ -88,6 +88,12 @@ def _version_of(name: str) -> int | None:
     return int(m.group(1)) if m else None
 
 
+def _next_number(spark: SparkSession, path: str) -> int:
+    """One more than any refresh or manifest of a rollup table, finished or not."""
+    names = _list_dirs(spark, path) + _list_dirs(spark, os.path.join(path, "_manifest"))
+    return max((int(m.group(1)) for m in (re.fullmatch(r"(?:refresh|version)=(\d+)", n) for n in names) if m), default=0) + 1
+
+
 def latest_version(spark: SparkSession, path: str) -> int | None:
     """The newest published manifest version of a rollup table, or None."""
     manifests = os.path.join(path, "_manifest")
@@ -105,8 +111,8 @@ def _manifest(spark: SparkSession, path: str, version: int) -> DataFrame:
 def read_rollup(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
     """The current rollup table: for each day, the rows of the refresh that last wrote it.
 
-    Data lives in ``refresh=N/day_bucket=D`` partitions; the manifest maps each day to its
-    refresh, and the semi-join on both partition columns lets Spark prune to current files.
+    Data lives in ``refresh=N/day_bucket=D`` partitions and the manifest maps each day to its
+    refresh. Only the folders of refreshes that the manifest still names are read.
     """
     v = latest_version(spark, path)
     if v is None:
@@ -114,40 +120,28 @@ def read_rollup(spark: SparkSession, path: str, schema: T.StructType | None = No
     reader = spark.read.option("basePath", path)
     if schema is not None:
         reader = reader.schema(T.StructType([*schema.fields, T.StructField("refresh", T.IntegerType())]))
-    data = reader.parquet(os.path.join(path, "refresh=*"))
-    return data.join(F.broadcast(_manifest(spark, path, v)), ["refresh", "day_bucket"], "left_semi").drop("refresh")
-
-
-MAX_SPANS = 512
+    current = _manifest(spark, path, v)
+    named = [r[0] for r in current.select("refresh").distinct().orderBy("refresh").collect()]
+    data = reader.parquet(*[os.path.join(path, f"refresh={n}") for n in named or [v]])
+    return data.join(current, ["refresh", "day_bucket"], "left_semi").drop("refresh")
 
 
-def day_spans(days: DataFrame, col: str, max_spans: int = MAX_SPANS) -> F.Column | None:
-    """A predicate selecting ``col`` on the given days, as literal half-open timestamp spans.
+def rows_of_days(rows: DataFrame, days: DataFrame, col: str) -> DataFrame:
+    """The rows whose ``col`` falls on one of ``days`` (column ``day_bucket``).
 
-    Consecutive days merge into one span. Literal bounds reach the Parquet scan, so row
-    groups and month partitions outside the days are skipped. The days of a refresh are
-    few (one tick touches a handful). For more than ``max_spans`` days it returns None and
-    the caller filters with a semi-join instead.
+    The first and last day become literal timestamp bounds, which reach the Parquet scan; a
+    semi-join then keeps the listed days only.
     """
     import datetime as dt
 
     from ..functions.exprs import ts
 
-    listed = [r["day_bucket"] for r in days.orderBy("day_bucket").limit(max_spans + 1).collect()]
-    if len(listed) > max_spans:
-        return None
-    spans: list[list[dt.date]] = []
-    for d in listed:
-        if spans and d == spans[-1][1] + dt.timedelta(days=1):
-            spans[-1][1] = d
-        else:
-            spans.append([d, d])
-    cond = F.lit(False)
-    for lo, hi in spans:
-        start = dt.datetime.combine(lo, dt.time())
-        end = dt.datetime.combine(hi + dt.timedelta(days=1), dt.time())
-        cond = cond | ((F.col(col) >= ts(start)) & (F.col(col) < ts(end)))
-    return cond
+    first, last = days.agg(F.min("day_bucket"), F.max("day_bucket")).first()
+    if first is None:
+        return rows.limit(0)
+    start, end = dt.datetime.combine(first, dt.time()), dt.datetime.combine(last + dt.timedelta(days=1), dt.time())
+    inside = rows.where((F.col(col) >= ts(start)) & (F.col(col) < ts(end)))
+    return inside.join(days.select("day_bucket"), F.to_date(col) == F.col("day_bucket"), "left_semi")
 
 
 def refresh_rollups(
@@ -166,18 +160,15 @@ def refresh_rollups(
     touched = None
     if days is not None:
         touched = days.select("day_bucket").distinct().persist()
-        spans = day_spans(touched, "measured_at")
-        if spans is not None:
-            rows = history.where(spans)
-        else:
-            rows = history.join(F.broadcast(touched), F.to_date("measured_at") == F.col("day_bucket"), "left_semi")
+        rows = rows_of_days(history, touched, "measured_at")
     hourly = timeseries.hourly_stats(rows, containers).withColumn("day_bucket", F.to_date("hour_bucket"))
     daily = timeseries.daily_stats(rows, containers, collections, with_hours=True)
     out = {}
     for name, new in (("hourly", hourly), ("daily", daily)):
         target = os.path.join(path, name)
         old = latest_version(spark, target)
-        n = (old or 0) + 1
+        # A refresh that broke off left folders that no manifest names; numbers go on after them.
+        n = _next_number(spark, target)
         new.write.mode("errorifexists").partitionBy("day_bucket").parquet(os.path.join(target, f"refresh={n}"))
         if touched is None:
             written = spark.read.schema(new.schema).parquet(os.path.join(target, f"refresh={n}"))

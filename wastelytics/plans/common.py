@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import SparkSession
 
 from ..session import configure, run_dir
@@ -21,6 +19,5 @@ def tables(spark: SparkSession, root: str) -> Tables:
 
 
 def output_dir(spark: SparkSession, job: str) -> str:
-    path = run_dir(spark, job)
-    os.makedirs(os.path.dirname(path), exist_ok=True) if not path.startswith(("hdfs:", "s3", "gs:", "abfs")) else None
-    return path
+    """A fresh folder for what one run of a job writes; Spark creates it."""
+    return run_dir(spark, job)

@@ -76,4 +76,4 @@ def container_export(spark: SparkSession, root: str) -> DataFrame:
     t = tables(spark, root)
     path = output_dir(spark, "container_export")
     out = files.export_containers_csv(t.containers, path)
-    return files.read_export_csv(spark, path, out.schema)
+    return files.read_export_csv(spark, path, out.schema).orderBy("key_container")

@@ -51,49 +51,53 @@ def device_battery(spark: SparkSession, root: str) -> DataFrame:
     return ops.device_battery(tables(spark, root).fill_history)
 
 
-def _ingest(spark, t, as_of, run):
+def _ingest(spark, t, as_of, run, store):
+    """Quarantine rejected rows under ``run`` and append the others to the store's history."""
     validated = ops.validate_readings(t.incoming_readings, t.containers, as_of)
     rejected = validated.where(F.col("reject_reason").isNotNull())
     rejected.write.mode("overwrite").parquet(os.path.join(run, "quarantine"))
-    history_path = os.path.join(run, "history")
+    history_path = os.path.join(store, "history")
     stored = storage.history_with_store(t.fill_history, storage.read_history_store(spark, history_path))
     kept = ops.accept_readings(validated, stored)
     appended = storage.append_measurements(kept, history_path)
-    return appended, history_path
+    return appended, history_path, validated.where(F.col("reject_reason").isNull())
 
 
-def ingest_readings(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+def ingest_readings(spark: SparkSession, root: str, as_of=AS_OF, store: str | None = None) -> DataFrame:
     """Validate, deduplicate, flag and append incoming readings to a month-partitioned history.
 
-    Writes under a fresh folder of the shared folder: ``history/`` (partitioned by month)
-    and ``quarantine/`` (rejected rows with ``reject_reason``). Returns the appended rows.
+    ``store`` is the folder of the lasting ``history/`` (partitioned by month); a batch that is
+    already in it appends nothing. Without it the job starts a store in its own fresh folder,
+    which also gets ``quarantine/`` (rejected rows with ``reject_reason``). Returns the appended
+    rows.
     """
     t = tables(spark, root)
     run = output_dir(spark, "ingest_readings")
-    appended, _ = _ingest(spark, t, as_of, run)
-    return appended
+    return _ingest(spark, t, as_of, run, store or run)[0]
 
 
-def ingest_and_refresh(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+def ingest_and_refresh(spark: SparkSession, root: str, as_of=AS_OF, store: str | None = None) -> DataFrame:
     """The live tick: ingest a batch, then refresh state, batteries, alerts and touched rollups.
 
-    Writes ``history/``, ``quarantine/``, ``notifications/``, ``devices/``, ``containers/``
-    and ``rollups/`` under a fresh folder of the shared folder. Returns the new container
-    snapshot with the number of touched days per container.
+    ``store`` is the folder of the lasting ``history/``, ``notifications/`` and ``rollups/``.
+    A fresh folder gets this run's ``quarantine/``, ``devices/`` and ``containers/``, and the
+    store too if none is named. Running a batch again appends no reading and no alert, and
+    computes the rollups of its days anew, which also mends a run that broke off. Returns the
+    new container snapshot with the number of touched days per container.
     """
     t = tables(spark, root)
     run = output_dir(spark, "ingest_and_refresh")
-    appended, history_path = _ingest(spark, t, as_of, run)
-    kept = spark.read.parquet(history_path).drop("month")
+    store = store or run
+    kept, history_path, accepted = _ingest(spark, t, as_of, run, store)
     ops.threshold_alerts(storage.history_with_store(t.fill_history.limit(0), kept), t.containers).write.mode(
-        "overwrite"
-    ).parquet(os.path.join(run, "notifications"))
+        "append"
+    ).parquet(os.path.join(store, "notifications"))
     stored = t.fill_history.withColumn("_tie", F.lit(1))
-    new = storage.history_with_store(t.fill_history.limit(0), kept).withColumn("_tie", F.lit(0))
+    new = storage.history_with_store(t.fill_history.limit(0), storage.read_history_store(spark, history_path)).withColumn("_tie", F.lit(0))
     everything = stored.unionByName(new)
     ops.device_battery(everything, tie="_tie").write.mode("overwrite").parquet(os.path.join(run, "devices"))
-    touched = kept.select(F.to_date("measured_at").alias("day_bucket")).distinct()
-    storage.refresh_rollups(everything.drop("_tie"), t.containers, t.collections, os.path.join(run, "rollups"), touched)
+    touched = accepted.select(F.to_date("measured_at").alias("day_bucket")).distinct()
+    storage.refresh_rollups(everything.drop("_tie"), t.containers, t.collections, os.path.join(store, "rollups"), touched)
     state = ops.container_state(t.containers, everything, tie="_tie")
     days = kept.groupBy(F.col("container_id").alias("key_container")).agg(
         F.count_distinct(F.to_date("measured_at")).cast("int").alias("touched_days")

@@ -148,7 +148,7 @@ def container_state_result(spark: SparkSession, out: str, history: DataFrame) ->
     )
 
 
-def start_rollups(spark: SparkSession, source: str, containers: DataFrame, out: str):
+def start_rollups(spark: SparkSession, source: str, containers: DataFrame, collections: DataFrame, out: str):
     """Hourly rollups kept current from a stream of stored readings.
 
     Each micro-batch is appended to a day-partitioned reading store; then every touched
@@ -156,7 +156,6 @@ def start_rollups(spark: SparkSession, source: str, containers: DataFrame, out:
     reading repairs its own bucket and nothing else.
     """
     readings = os.path.join(out, "readings")
-    empty_collections = spark.createDataFrame([], SCHEMAS["collections"])
 
     def batch(df: DataFrame, batch_id: int) -> None:
         # A replayed micro-batch rewrites its own folder instead of appending twice.
@@ -167,7 +166,7 @@ def start_rollups(spark: SparkSession, source: str, containers: DataFrame, out:
         # The semi-join on the partition column lets Spark prune the store to touched days.
         rows = spark.read.parquet(readings).join(F.broadcast(touched), "day", "left_semi")
         storage.refresh_rollups(
-            rows.select(*SCHEMAS["fill_history"].fieldNames()), containers, empty_collections,
+            rows.select(*SCHEMAS["fill_history"].fieldNames()), containers, collections,
             os.path.join(out, "rollups"), touched.withColumnRenamed("day", "day_bucket"),
         )
 
