@@ -21,18 +21,27 @@ SPELLINGS = {
     "copyright holder": "copyright owner", "copyright holders": "copyright owners", "fulfilment": "fulfillment", "acknowledgement": "acknowledgment",
     "merchantibility": "merchantability", "v2": "version 2", "v3": "version 3", "https": "http", "per cent": "percent", "programme": "program",
 }
-_COPYRIGHT_LINE = r"(?im)^[\W_]*(?:copyright\b|\(c\)|©)(?=.*(?:\d{4}|\(c\)|©|<|\[)).*$|^[\W_]*all rights reserved\W*$"
+_COPYRIGHT_LINE = r"(?im)^[^\p{L}\p{N}\n]*(?:copyright\b|\(c\)|©)(?=.*(?:\d{4}|\(c\)|©|<|\[)).*$|^[^\p{L}\p{N}\n]*all rights reserved[^\p{L}\p{N}\n]*$"
 
 
-def canonical(text: Column) -> Column:
-    """The words of a text that decide which licence it is, divided by single spaces."""
-    out = F.lower(F.regexp_replace(text, _COPYRIGHT_LINE, " "))
-    out = F.concat(F.lit(" "), F.regexp_replace(out, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
+def _plain_lines(text: Column) -> Column:
+    """Lower-case words in their lines, without copyright lines and punctuation."""
+    return F.regexp_replace(F.lower(F.regexp_replace(text, _COPYRIGHT_LINE, " ")), r"[^\p{L}\p{N}\n]+", " ")
+
+
+def _one_spelling(lines: Column) -> Column:
+    """The words of plain lines in their kept spelling, divided by single spaces."""
+    out = F.regexp_replace(F.concat(F.lit(" "), lines, F.lit(" ")), r"\s+", " ")
     for spelling, kept in SPELLINGS.items():
         out = F.replace(out, F.lit(f" {spelling} "), F.lit(f" {kept} "))
     return F.trim(out)
 
 
+def canonical(text: Column) -> Column:
+    """The words of a text that decide which licence it is, divided by single spaces."""
+    return _one_spelling(_plain_lines(text))
+
+
 def known_licenses(spark: SparkSession, folder: str | None = None) -> DataFrame:
     """(license, text) of the texts in ``folder``, one file for each form of a licence.
 
@@ -58,19 +67,22 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
 
     ``whole`` says that the entire document is the licence, ``places`` counts the documents,
     paragraphs and lines that equal one of its forms. Null and empty texts have none. Repeated
-    rows count as one document if their ids are equal. ``known`` (license, text) is a collection
-    of licences, which doesn't grow with the corpus; if two have equal forms, both are found.
+    rows count as one document if their ids are equal. If two licences have equal forms, both
+    are found. ``known`` (license, text) is a collection of licences: a few digests for each,
+    whatever the size of the corpus, so every task gets all of them and no text is shuffled.
     """
-    digests = known.select("license", F.sha2(canonical(F.col("text")), 256).alias("digest"), (F.length(canonical(F.col("text"))) > 0).alias("some"))
-    digests = digests.where("some").select("license", "digest").distinct()
-    # The whole text, paragraphs of several lines, and single lines.
-    text = F.col("text")
-    paragraphs = F.filter(F.split(text, r"\n\s*\n"), lambda p: p.contains("\n") & (p != text))
-    lines = F.filter(F.split(text, r"\n"), lambda line: (line != text) & (F.trim(line) != ""))
+    digests = known.select("license", canonical(F.col("text")).alias("words")).where("words != ''")
+    digests = digests.select("license", F.sha2("words", 256).alias("digest")).distinct()
+    # Every text is made plain once, by paragraph; the whole text and the lines come from that.
+    plain = docs.where("text is not null").select("doc_id", F.transform(F.split("text", r"\n\s*\n"), _plain_lines).alias("paragraphs"))
+    several = F.size("paragraphs") > 1
+    paragraphs = F.filter("paragraphs", lambda p: several & p.contains("\n"))
+    lines = F.flatten(F.transform("paragraphs", lambda p: F.split(p, "\n")))
+    lines = F.filter(lines, lambda line: (several | F.col("paragraphs")[0].contains("\n")) & (F.trim(line) != ""))
     part = lambda whole: lambda unit: F.struct(F.lit(whole).alias("whole"), unit.alias("unit"))
-    units = F.concat(F.transform(F.array(text), part(True)), F.transform(F.concat(paragraphs, lines), part(False)))
-    cut = docs.where("text is not null").select("doc_id", F.explode(units).alias("u")).select("doc_id", "u.whole", F.sha2(canonical(F.col("u.unit")), 256).alias("digest"))
-    return cut.join(digests, "digest").groupBy("doc_id", "license").agg(F.max("whole").alias("whole"), F.count("*").alias("places"))
+    units = F.concat(F.array(part(True)(F.array_join("paragraphs", " "))), F.transform(F.concat(paragraphs, lines), part(False)))
+    cut = plain.select("doc_id", F.explode(units).alias("u")).select("doc_id", "u.whole", F.sha2(_one_spelling(F.col("u.unit")), 256).alias("digest"))
+    return cut.join(F.broadcast(digests), "digest").groupBy("doc_id", "license").agg(F.max("whole").alias("whole"), F.count("*").alias("places"))
 
 
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:
