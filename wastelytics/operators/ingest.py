@@ -117,10 +117,22 @@ def is_jump(fill: Column, prev: Column, max_jump: int = MAX_JUMP) -> Column:
     return F.abs(fill - prev) > F.lit(max_jump)
 
 
-def flag_outliers(history: DataFrame, max_jump: int = MAX_JUMP) -> DataFrame:
-    """Recompute the jump flag of every stored reading from the preceding reading's fill."""
-    readings = distinct_readings(history, ("key_history", "fill_rate")).withColumn("_tie", F.lit(0))
-    out = previous_level(readings)
+def emptied_levels(unloads: DataFrame) -> DataFrame:
+    """The level that each emptying (``container_id, collected_at, fill_rate_after``) leaves behind."""
+    return unloads.select("container_id", F.col("collected_at").alias("measured_at"), F.col("fill_rate_after").cast(PCT).alias("fill_rate"))
+
+
+def flag_outliers(history: DataFrame, max_jump: int = MAX_JUMP, unloads: DataFrame | None = None) -> DataFrame:
+    """Recompute the jump flag of every stored reading from the container's preceding level.
+
+    That is the preceding reading's fill or, with ``unloads``, the level left by an emptying
+    since then. A reading at the very time of an emptying comes before it.
+    """
+    levels = distinct_readings(history, ("key_history", "fill_rate")).select(
+        "container_id", "measured_at", "fill_rate", F.lit(0).alias("_tie"))
+    if unloads is not None:
+        levels = levels.unionByName(emptied_levels(unloads).withColumn("_tie", F.lit(1)))
+    out = previous_level(levels).where(F.col("_tie") == 0)
     return out.select(
         "container_id",
         "measured_at",
@@ -198,9 +210,15 @@ def latest_per_container(history: DataFrame, value_cols=("fill_rate",), tie: str
     )
 
 
-def container_state(containers: DataFrame, history: DataFrame, tie: str = "key_history") -> DataFrame:
-    """Each container's fill, status and update time from its latest reading (outliers included)."""
-    last = latest_per_container(history, ("fill_rate",), tie).select(
+def container_state(containers: DataFrame, history: DataFrame, tie: str = "key_history", unloads: DataFrame | None = None) -> DataFrame:
+    """Each container's fill, status and update time from its latest reading (outliers included).
+
+    With ``unloads``, an emptying at or after the latest reading decides instead.
+    """
+    levels = history.select("container_id", "measured_at", "fill_rate", tie)
+    if unloads is not None:
+        levels = levels.unionByName(emptied_levels(unloads).withColumn(tie, F.lit(2**63 - 1)))
+    last = latest_per_container(levels, ("fill_rate",), tie).select(
         F.col("container_id").alias("key_container"), F.col("measured_at").alias("_t"), F.col("fill_rate").alias("_f")
     )
     fill = F.coalesce(F.col("_f"), F.col("fill_rate")).cast(PCT)

@@ -94,9 +94,10 @@ def user_history(changes: DataFrame, key: str = "key_user", at: str = "changed_a
     """Type-2 history: one version per insert or update, with closed validity intervals.
 
     ``valid_to`` is the next version's ``valid_from`` (NULL for the current one). Each user
-    has few versions, so the per-user window is small.
+    has few versions, so the per-user window is small. Versions of the same time follow each
+    other by their values.
     """
-    w = Window.partitionBy(key).orderBy(at)
+    w = Window.partitionBy(key).orderBy(at, *cols)
     return changes.select(
         F.col(key).alias("user_key"), *cols, F.col(at).alias("valid_from"),
         F.lead(at).over(w).alias("valid_to"),
@@ -105,9 +106,11 @@ def user_history(changes: DataFrame, key: str = "key_user", at: str = "changed_a
 
 def merge_dimension(current: DataFrame, incoming: DataFrame, keys: Sequence[str], update_cols: Sequence[str] = ()) -> DataFrame:
     """Insert rows whose natural key is absent; with ``update_cols``, also overwrite those
-    columns of matching rows (NULL keeps the stored value). One incoming row per key."""
+    columns of matching rows (NULL keeps the stored value). Of several incoming rows with one
+    key, the one with the lowest values counts, compared column by column."""
     keys = list(keys)
-    inc = incoming.dropDuplicates(keys)
+    row = F.struct(*[c for c in incoming.columns if c not in keys])
+    inc = incoming.groupBy(*keys).agg(F.min(row).alias("_row")).select(*keys, "_row.*") if set(incoming.columns) - set(keys) else incoming.distinct()
     if not update_cols:
         new = inc.join(current.select(*keys), keys, "left_anti")
         return current.unionByName(new.select(*current.columns), allowMissingColumns=False)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.exprs import PCT, hour_of, mean_half_up, ts
+from ..functions.exprs import PCT, hour_of, mean_half_up, ts, ts_between_dates
 from .readings import distinct_readings, known_containers
 
 
@@ -153,8 +153,8 @@ def history_series(
     if granularity == "hourly":
         return history_series_hourly(history, containers, start, end)
     if granularity == "daily":
-        s_day, e_day = ts(start).cast("date"), ts(end).cast("date")
-        rows = history.where((F.to_date("measured_at") >= s_day) & (F.to_date("measured_at") <= e_day))
+        # Dates are turned into bounds of the time itself, which the scan can use.
+        rows = history.where(ts_between_dates(F.col("measured_at"), str(start)[:10], str(end)[:10]))
         coll = collections if collections is not None else history.sparkSession.createDataFrame(
             [], "container_id long, collected_at timestamp_ntz"
         )

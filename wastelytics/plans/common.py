@@ -13,9 +13,10 @@ AS_OF = "2026-05-01 00:00:00"
 MONTH_START, MONTH_END = "2026-04-01", "2026-04-30"
 
 
-def tables(spark: SparkSession, root: str) -> Tables:
+def tables(spark: SparkSession, root: str, zone_id: int | None = None) -> Tables:
+    """The tables under ``root``, of one zone if ``zone_id`` is given."""
     configure(spark)
-    return Tables(spark, root)
+    return Tables(spark, root).in_zone(zone_id)
 
 
 def output_dir(spark: SparkSession, job: str) -> str:

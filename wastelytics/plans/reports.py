@@ -20,18 +20,18 @@ def _daily_in(t, start, end):
     return ts_ops.daily_stats(rows, t.containers, t.collections)
 
 
-def dashboard_kpis(spark: SparkSession, root: str, start="2026-04-16", end="2026-04-30") -> DataFrame:
+def dashboard_kpis(spark: SparkSession, root: str, start="2026-04-16", end="2026-04-30", zone_id=None) -> DataFrame:
     """Six indicators for a period against the equally long previous period."""
-    t = tables(spark, root)
+    t = tables(spark, root, zone_id)
     ps, _ = ops.previous_period(start, end)
     return ops.dashboard_kpis(
         t.collections, t.containers, t.fill_history, _daily_in(t, ps, end), t.routes, start, end
     )
 
 
-def volume_evolution(spark: SparkSession, root: str, start=MONTH_START, end="2026-05-01") -> DataFrame:
+def volume_evolution(spark: SparkSession, root: str, start=MONTH_START, end="2026-05-01", zone_id=None) -> DataFrame:
     """Litres collected per day, one column per waste type."""
-    t = tables(spark, root)
+    t = tables(spark, root, zone_id)
     # The type lookup is a fixed table; its names become the pivot columns.
     names = [r["name"] for r in t.container_types.orderBy("key_type").select("name").collect()]
     return ops.volume_evolution(t.collections, t.containers, t.container_types, names, start, end)
@@ -43,18 +43,22 @@ def type_distribution(spark: SparkSession, root: str) -> DataFrame:
     return ops.type_distribution(t.containers, t.container_types)
 
 
-def zone_collections(spark: SparkSession, root: str, start=MONTH_START, end="2026-05-01") -> DataFrame:
+def zone_collections(spark: SparkSession, root: str, start=MONTH_START, end="2026-05-01", zone_id=None) -> DataFrame:
     """Collections and litres per zone, ranked by volume."""
-    t = tables(spark, root)
+    t = tables(spark, root, zone_id)
     return ops.zone_collections(t.zones, t.containers, t.collections, start, end)
 
 
-def incident_timeline(spark: SparkSession, root: str, day="2026-04-30") -> DataFrame:
-    """Citizen reports and threshold alerts of one day, newest first."""
-    t = tables(spark, root)
+def incident_timeline(spark: SparkSession, root: str, day="2026-04-30", zone_id=None, kind: str | None = None) -> DataFrame:
+    """Citizen reports and threshold alerts of one day, newest first.
+
+    ``kind`` keeps one of them: ``signalement`` or ``threshold_breach``.
+    """
+    t = tables(spark, root, zone_id)
     hist = t.fill_history.where(ts_between_dates(F.col("measured_at"), day, day))
     alerts = ingest.threshold_alerts(hist, t.containers)
-    return ops.incident_timeline(t.signalements, alerts, day, day)
+    found = ops.incident_timeline(t.signalements, alerts, day, day)
+    return found if kind is None else found.where(F.col("type") == kind)
 
 
 def report_summary(spark: SparkSession, root: str, start=MONTH_START, end=MONTH_END, fmt="csv") -> DataFrame:
@@ -90,7 +94,7 @@ def route_sheets(spark: SparkSession, root: str) -> DataFrame:
     t = tables(spark, root)
     out = route_ops.route_sheets(t.routes, t.route_steps)
     path = output_dir(spark, "route_sheets")
-    out.write.mode("overwrite").partitionBy("key_route").option("header", True).csv(path)
+    out.repartition("key_route").write.mode("overwrite").partitionBy("key_route").option("header", True).csv(path)
     return out
 
 
@@ -100,12 +104,12 @@ def route_stats(spark: SparkSession, root: str, start=MONTH_START, end="2026-05-
     return route_ops.route_stats(t.routes, t.collections, t.containers, start, end)
 
 
-def route_performance(spark: SparkSession, root: str, start=MONTH_START, end="2026-05-01") -> DataFrame:
-    """Per route: distance, litres and steps."""
+def route_performance(spark: SparkSession, root: str, start=MONTH_START, end="2026-05-01", zone_id=None) -> DataFrame:
+    """Per route: distance, litres and steps. A zone's routes count whole, also outside of it."""
     t = tables(spark, root)
-    return route_ops.route_performance(t.routes, t.collections, t.route_steps, start, end)
+    return route_ops.route_performance(t.in_zone(zone_id).routes, t.collections, t.route_steps, start, end)
 
 
-def costs_roi(spark: SparkSession, root: str, start="2026-03-01", end="2026-05-01") -> DataFrame:
+def costs_roi(spark: SparkSession, root: str, start="2026-03-01", end="2026-05-01", zone_id=None) -> DataFrame:
     """Monthly cost, savings and CO2 of finished routes."""
-    return route_ops.costs_roi(tables(spark, root).routes, start, end)
+    return route_ops.costs_roi(tables(spark, root, zone_id).routes, start, end)

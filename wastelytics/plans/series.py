@@ -46,13 +46,13 @@ def _april_daily(t, start, end):
     return ts_ops.daily_stats(rows, t.containers, t.collections)
 
 
-def fill_distribution(spark: SparkSession, root: str, start=MONTH_START, end=MONTH_END) -> DataFrame:
+def fill_distribution(spark: SparkSession, root: str, start=MONTH_START, end=MONTH_END, zone_id=None) -> DataFrame:
     """Histogram of container-day mean fill in bins of ten."""
-    t = tables(spark, root)
+    t = tables(spark, root, zone_id)
     return ts_ops.fill_distribution(_april_daily(t, start, end), start, end)
 
 
-def fill_evolution(spark: SparkSession, root: str, start=MONTH_START, end=MONTH_END) -> DataFrame:
+def fill_evolution(spark: SparkSession, root: str, start=MONTH_START, end=MONTH_END, zone_id=None) -> DataFrame:
     """Daily fleet mean fill with its seven-row moving average."""
-    t = tables(spark, root)
+    t = tables(spark, root, zone_id)
     return ts_ops.fill_evolution(_april_daily(t, start, end), start, end)

@@ -90,6 +90,20 @@ class Tables:
             self._cache[name] = load_table(self.spark, self.root, name)
         return self._cache[name]
 
+    def in_zone(self, zone_id: int | None) -> Tables:
+        """The tables with one stored zone's containers, their readings and collections, and
+        the zone's routes and reports only; None means all zones."""
+        if zone_id is None:
+            return self
+        out = Tables(self.spark, self.root)
+        for name in ("containers", "routes", "signalements"):
+            out._cache[name] = getattr(self, name).where(F.col("zone_id") == zone_id)
+        own = out.containers.select(F.col("key_container").alias("container_id"))
+        for name in ("fill_history", "collections"):
+            rows = getattr(self, name)
+            out._cache[name] = rows.join(own, "container_id", "left_semi").select(*rows.columns)
+        return out
+
     def lookup(self, name: str) -> DataFrame:
         """A fixed-size lookup table, marked for broadcast."""
         if name not in FIXED_TABLES:

@@ -21,6 +21,10 @@ def _stream(spark: SparkSession, name: str, path: str, max_files: int | None = 1
     return reader.parquet(path)
 
 
+def _trigger(every: str | None) -> dict:
+    return {"processingTime": every} if every else {"availableNow": True}
+
+
 def _drain(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -28,10 +32,13 @@ def _drain(query) -> None:
 
 
 def start_ingest(
-    spark: SparkSession, source: str, history: DataFrame, containers: DataFrame, out: str, as_of, lateness=None
+    spark: SparkSession, source: str, history: DataFrame, containers: DataFrame, out: str, as_of, every: str | None = None
 ):
     """Continuous validate, deduplicate, flag and append of raw readings (unlimited lateness).
 
+    The query ends with the available input, or looks for more at each interval ``every``,
+    such as ``10 minutes``, until it is stopped.
+
     Each micro-batch is deduplicated against the stored history and everything appended
     so far; the append skips minutes already stored, so a replayed micro-batch appends
     nothing. Rejected rows go to ``quarantine/batch=<id>`` (overwritten on replay).
@@ -47,13 +54,10 @@ def start_ingest(
         kept = ingest.accept_readings(validated, seen)
         storage.append_measurements(kept, store)
 
-    stream = _stream(spark, "incoming_readings", source)
-    if lateness:
-        stream = stream.withWatermark("received_at", lateness)
     return (
-        stream.writeStream.foreachBatch(batch)
+        _stream(spark, "incoming_readings", source).writeStream.foreachBatch(batch)
         .option("checkpointLocation", os.path.join(out, "_checkpoints", "ingest"))
-        .trigger(availableNow=True)
+        .trigger(**_trigger(every))
         .start()
     )
 
@@ -81,8 +85,11 @@ def run_ingest(spark, source, history, containers, out, as_of) -> DataFrame:
     return appended_readings(spark, history, out)
 
 
-def start_alerts(spark: SparkSession, out: str, containers: DataFrame):
-    """Threshold alerts for every appended reading, appended exactly once to ``notifications/``."""
+def start_alerts(spark: SparkSession, out: str, containers: DataFrame, every: str | None = None):
+    """Threshold alerts for every appended reading, appended exactly once to ``notifications/``.
+
+    ``every`` works as in :func:`start_ingest`.
+    """
     appended = spark.readStream.schema(_store_schema()).parquet(
         os.path.join(out, "history")
     )
@@ -98,7 +105,7 @@ def start_alerts(spark: SparkSession, out: str, containers: DataFrame):
         alerts.writeStream.format("parquet")
         .option("path", os.path.join(out, "notifications"))
         .option("checkpointLocation", os.path.join(out, "_checkpoints", "alerts"))
-        .trigger(availableNow=True)
+        .trigger(**_trigger(every))
         .start()
     )
 
