@@ -1,6 +1,7 @@
 import random
 import struct
 
+import pyarrow as pa
 import pytest
 
 from wastelytics.llm import sentence_pieces as sp
@@ -50,3 +51,20 @@ def test_search_keeps_a_bounded_window():
     first = next(steps)
     assert text.startswith(first) and len(steps.gi_frame.f_locals["back"]) < 20 * pieces.longest
     assert first + "".join(steps) == text
+
+
+def test_joined_texts_equal_the_library():
+    """Random ids (made up here) hold control pieces, broken characters and leading spaces."""
+    pieces = sp.load_pieces(sp.default_model())
+    random.seed(7)
+    rows = [[random.randrange(top) for _ in range(size)] for top in (3, 300, 32000) for size in (0, 1, 2, 9, 50) for _ in range(20)]
+    rows += [pieces.model.encode(t) for t in ("  two  spaces ", "é ▁ 漢字 🙂", " ", "\n\t x")]
+    assert sp._decode_all(pa.array([*rows, None], pa.list_(pa.int32())), pieces) == [*map(pieces.model.decode, rows), None]
+
+
+def test_words_apart_give_the_ids_of_whole_texts(odd_docs):
+    pieces = sp.load_pieces(sp.default_model())
+    assert pieces.words_apart
+    texts = [r["text"] or "" for r in odd_docs.collect()] + ["It's 3.5 m² at.\nHe_x  (ab)--c 漢字🙂!! ", "x" * 100 + "1" * 100]
+    for text in texts:
+        assert sp.encode(text, pieces) == sp._ids(pieces.model.normalize(text), pieces)

@@ -9,12 +9,15 @@ from __future__ import annotations
 
 import math
 import os
-import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import cache
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +27,10 @@ from .text import by_block
 
 SPACE = "▁"
 _UNKNOWN_PENALTY = 10.0  # how much worse than the worst piece a character without a piece is
-_REMEMBERED_WORDS = 300_000
-_WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+_REMEMBERED_WORDS = 600_000
+_DECODED_ROWS = 100  # at a time
+# Letters, or other characters, with the spaces before them.
+_WORD = regex.compile(rf"{SPACE}*(?:\p{{L}}+|[^\p{{L}}{SPACE}]+)|{SPACE}+")
 
 
 @dataclass
@@ -34,6 +39,7 @@ class Pieces:
 
     ``scores`` holds score and id of each piece; ``starts`` also knows everything that a piece
     starts with, at a score that never wins. ``bytes_`` are the ids of its byte pieces.
+    ``written`` is what each id stands for in a text; null if that depends on its neighbours.
     """
 
     model: sentencepiece.SentencePieceProcessor
@@ -43,7 +49,28 @@ class Pieces:
     longest: int
     unknown: float
     words_apart: bool
-    remembered: dict[str, list[int]] = field(default_factory=dict)
+    written: pa.Array
+    remembered: _Words = field(init=False)
+
+    def __post_init__(self):
+        self.remembered = _Words(self)
+
+
+class _Words(dict):
+    """The packed ids of words, each searched when it is first asked for."""
+
+    def __init__(self, pieces: Pieces):
+        super().__init__()
+        self.pieces = pieces
+
+    def __missing__(self, word: str) -> bytes:
+        short = len(word) <= 2 * self.pieces.longest
+        ids = array("i", _ids(word, self.pieces, _short_path if short else viterbi)).tobytes()
+        if len(self) >= _REMEMBERED_WORDS:
+            self.clear()
+        if short:
+            self[word] = ids
+        return ids
 
 
 @cache
@@ -59,10 +86,15 @@ def load_pieces(path: str) -> Pieces:
     if len(plain) > 1 and all(score <= 0 and score == int(score) for score, _ in scores.values()):
         scores = {piece: (-math.log(2 - score), i) for piece, (score, i) in scores.items()}
     bytes_ = [i for i in range(model.vocab_size()) if model.is_byte(i)]
-    apart = not any(SPACE in piece.lstrip(SPACE) for piece in scores)
+    apart = all(len(_WORD.findall(piece)) == 1 for piece in scores)
     unknown = min((s for s, _ in scores.values()), default=0.0) - _UNKNOWN_PENALTY
     starts = {piece[:n]: -math.inf for piece in scores for n in range(1, len(piece))} | {piece: score for piece, (score, _) in scores.items()}
-    return Pieces(model, scores, starts, bytes_, max(map(len, scores), default=1), unknown, apart)
+    written: list[bytes | None] = [None] * model.vocab_size()
+    for piece, (_, i) in scores.items():
+        written[i] = piece.replace(SPACE, " ").encode()
+    for i in bytes_:
+        written[i] = bytes([int(model.id_to_piece(i)[3:5], 16)])  # <0x41>
+    return Pieces(model, scores, starts, bytes_, max(map(len, scores), default=1), unknown, apart, pa.array(written, pa.binary()))
 
 
 def viterbi(text: str, pieces: Pieces) -> Iterator[str]:
@@ -100,7 +132,23 @@ def viterbi(text: str, pieces: Pieces) -> Iterator[str]:
     yield from _path(text, back, done, size)
 
 
-def _path(text: str, back: dict[int, int], start: int, end: int) -> list[str]:
+def _short_path(text: str, pieces: Pieces) -> list[str]:
+    """The same pieces as from ``viterbi``, for a text within one window."""
+    score_of, size = pieces.starts.get, len(text)
+    best, back = [0.0] + [-1e300] * size, [0] * (size + 1)
+    for start, sofar in enumerate(best):
+        if start < size and text[start] not in pieces.scores and sofar + pieces.unknown > best[start + 1]:
+            best[start + 1], back[start + 1] = sofar + pieces.unknown, start
+        for end in range(start + 1, size + 1):
+            score = score_of(text[start:end])
+            if score is None:
+                break
+            if score + sofar > best[end]:
+                best[end], back[end] = score + sofar, start
+    return _path(text, back, 0, size)
+
+
+def _path(text: str, back: dict[int, int] | list[int], start: int, end: int) -> list[str]:
     out = []
     while end > start:
         out.append(text[back[end] : end])
@@ -108,10 +156,10 @@ def _path(text: str, back: dict[int, int], start: int, end: int) -> list[str]:
     return out[::-1]
 
 
-def _ids(text: str, pieces: Pieces) -> list[int]:
+def _ids(text: str, pieces: Pieces, search: Callable[[str, Pieces], Iterable[str]] = viterbi) -> list[int]:
     """Ids of a normalised text; runs of unknown characters are bytes, or one unknown id."""
     out, unknown = [], pieces.model.unk_id()
-    for piece in viterbi(text, pieces):
+    for piece in search(text, pieces):
         if piece in pieces.scores:
             out.append(pieces.scores[piece][1])
         elif pieces.bytes_:
@@ -121,26 +169,27 @@ def _ids(text: str, pieces: Pieces) -> list[int]:
     return out
 
 
-def encode(text: str | None, pieces: Pieces) -> list[int]:
-    """Ids of a text, normalised as the model says.
+def _packed_ids(text: str | None, pieces: Pieces) -> bytes:
+    """Ids of a text as 32-bit integers, normalised as the model says.
 
-    If no piece reaches from one word into the next, all paths meet at every word's start; each
-    distinct word is then searched once and remembered.
+    If no piece reaches from one word into the next, or from letters into other characters, all
+    paths meet there; each distinct word is then searched once and remembered.
     """
     normal = pieces.model.normalize(text or "")
     if not pieces.words_apart or not pieces.bytes_:
-        return _ids(normal, pieces)
-    out, known = [], pieces.remembered
-    for word in _WORD.findall(normal):
-        ids = known.get(word)
-        if ids is None:
-            ids = _ids(word, pieces)
-            if len(known) >= _REMEMBERED_WORDS:
-                known.clear()
-            if len(word) <= 2 * pieces.longest:
-                known[word] = ids
-        out += ids
-    return out
+        return array("i", _ids(normal, pieces)).tobytes()
+    return b"".join(map(pieces.remembered.__getitem__, _WORD.findall(normal)))
+
+
+def encode(text: str | None, pieces: Pieces) -> list[int]:
+    """Ids of a text."""
+    return array("i", _packed_ids(text, pieces)).tolist()
+
+
+def _encode_all(texts: pa.Array, pieces: Pieces) -> pa.Array:
+    packed = [_packed_ids(text, pieces) for text in texts.to_pylist()]
+    limits = np.cumsum([0, *(len(ids) // 4 for ids in packed)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(limits), pa.array(np.frombuffer(b"".join(packed), np.int32)))
 
 
 def decode(ids: list[int], pieces: Pieces) -> str:
@@ -148,6 +197,26 @@ def decode(ids: list[int], pieces: Pieces) -> str:
     return pieces.model.decode(ids)
 
 
+def _decode_all(ids: pa.Array, pieces: Pieces) -> list[str | None]:
+    """The text of each row, joined from what its ids stand for where that is plain."""
+    limits = np.concatenate(([0], np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy()))).astype(np.int32)
+    parts = pa.ListArray.from_arrays(pa.array(limits), pieces.written.take(ids.flatten()))
+    prefix = pieces.model.normalize("a").startswith(SPACE)
+    out = []
+    for row, text in enumerate(pc.binary_join(parts, b"").to_pylist()):
+        try:
+            plain = None if text is None else text.decode()
+        except UnicodeDecodeError:  # byte pieces that are no character
+            plain = None
+        if not ids[row].is_valid:
+            out.append(None)
+        elif plain is None:
+            out.append(decode(ids[row].as_py(), pieces))
+        else:
+            out.append(plain.removeprefix(" ") if prefix else plain)
+    return out
+
+
 def encode_texts(docs: DataFrame, model: str) -> DataFrame:
     """``docs`` with ids, the SentencePiece ids of each whole text.
 
@@ -157,7 +226,7 @@ def encode_texts(docs: DataFrame, model: str) -> DataFrame:
 
     def ids(texts: pa.Array) -> pa.Array:
         pieces = load_pieces(model)
-        return by_block(texts, lambda part: pa.array([encode(t, pieces) for t in part.to_pylist()], pa.list_(pa.int32())), pa.list_(pa.int32()))
+        return by_block(texts, lambda part: _encode_all(part, pieces), pa.list_(pa.int32()))
 
     return docs.withColumn("ids", F.arrow_udf(ids, "array<int>")("text"))
 
@@ -167,7 +236,7 @@ def decode_texts(docs: DataFrame, model: str) -> DataFrame:
 
     def texts(ids: pa.Array) -> pa.Array:
         pieces = load_pieces(model)
-        return pa.array([None if x is None else decode(x, pieces) for x in ids.to_pylist()], pa.string())
+        return pa.array([text for at in range(0, len(ids), _DECODED_ROWS) for text in _decode_all(ids.slice(at, _DECODED_ROWS), pieces)], pa.string())
 
     return docs.withColumn("decoded", F.arrow_udf(texts, "string")("ids"))
 
