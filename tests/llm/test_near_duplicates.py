@@ -36,6 +36,35 @@ def test_classes_equal_all_pairs_comparison(spark):
     assert [r["is_first"] for r in rows] == [e == n for n, e in enumerate(expected)]
 
 
+def test_copies_that_resemble_only_their_original(spark):
+    random.seed(5)
+    original = [f"w{n}" for n in range(400)]
+    copies = []
+    for _ in range(600):
+        words = list(original)
+        for start in random.sample(range(0, 400, 20), 7):
+            words[start + 5] = f"edit{random.random()}"
+        copies.append(" ".join(words))
+    sets = [shingle_set(t) for t in copies[:40]]
+    assert sum(len(a & b) >= 0.8 * len(a | b) for a in sets for b in sets) < 300
+    texts = copies[:300] + [" ".join(original)] + copies[300:]
+    assert {r["class_id"] for r in near_duplicates.classes(texts_of(spark, *texts)).collect()} == {0}
+
+
+def test_near_pairs_among_texts_of_one_template(spark, monkeypatch):
+    random.seed(6)
+    template, texts = " ".join(f"t{n}" for n in range(200)), []
+    for n in range(150):
+        own = [f"own{n}x{k}" for k in range(70)]
+        texts += [f"{template} {' '.join(own)}", f"{template} {' '.join(own[:-3])}"]
+    places = random.sample(range(300), 300)
+    docs = texts_of(spark, *[texts[n] for n in places])
+    expected = [min(places.index(n), places.index(n ^ 1)) for n in places]
+    assert [r["class_id"] for r in near_duplicates.classes(docs).orderBy("doc_id").collect()] == expected
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 20)
+    assert [r["class_id"] for r in near_duplicates.classes(docs).orderBy("doc_id").collect()] == expected
+
+
 def test_odd_documents(odd_docs, no_docs):
     rows = near_duplicates.classes(odd_docs).toPandas()
     assert len(rows) == odd_docs.count() and set(odd_docs.columns) < set(rows.columns)
