@@ -28,6 +28,20 @@ def test_scores_are_shares_and_prefer_text_over_links():
     assert max(scores, key=scores.get) == "/body/div.main"
 
 
+def test_articles_in_parts_are_whole():
+    words = "many plain words in a part of the text " * 9
+    parts = f"<section><h2>One</h2><p>{words}</p></section><section><h2>Two</h2><p>{words}</p></section>"
+    links = '<div class="more"><a href="/x">Another story that is only linked here</a></div>'
+    for page in (
+        f"<body>{links}<article><h1>Title</h1><p>Lead</p>{parts}<p>Closing</p></article>{links}</body>",
+        f"<body><div class=post><h1>Title</h1><p>Lead</p>{parts.replace('section', 'div')}<p>Closing</p></div></body>",
+        f"<article><h1>Title</h1><p>Lead</p><table><tr><td><h2>One</h2>{words}<tr><td><h2>Two</h2>{words}</table><p>Closing</p></article>",
+    ):
+        scores = html.container_scores(page)
+        best = max(scores, key=scores.get)
+        assert html.text_at(page, best).split("\n") == ["Title", "Lead", "One", words.strip(), "Two", words.strip(), "Closing"]
+
+
 def test_long_page():
     page = "<article>" + "<p>some text</p>" * 50_000 + "</article>"
     assert html.text_at(page, "/article").count("\n") == 49_999

@@ -2,7 +2,8 @@
 
 Each page scores its containers by the text that they hold outside links. A container is
 known by its generalised path: the tags and classes from the page's root, without digits. The
-scores are summed by host and path; every page is then read again at its host's best path.
+scores are summed by host and path; every page is then read again at its host's best path, or
+around it if the article goes on there.
 """
 
 from __future__ import annotations
@@ -110,15 +111,33 @@ def container_scores(html: str | None) -> dict[str, float]:
     return {name: score / total for name, score in scores.items()} if total else {}
 
 
+def _around(blocks: list, path: str) -> str:
+    """The outermost container around ``path`` that adds mostly text outside links, or ``path`` itself.
+
+    Nothing outside an article or main element belongs to what is in it.
+    """
+    best, around = path, path
+    size = {name: [0, 0] for _, _, names in blocks for name, _ in names}
+    for text, links, names in blocks:
+        for name in {name for name, _ in names}:
+            size[name][0] += len(text)
+            size[name][1] += links
+    while around.rpartition("/")[2].split(".")[0] not in ("article", "main") and (around := around.rpartition("/")[0]):
+        length, links = (size[around][n] - size[path][n] for n in (0, 1))
+        if length > 2 * links:
+            best = around
+    return best
+
+
 def text_at(html: str | None, path: str | None) -> str:
-    """The blocks inside the elements at ``path``, or at the page's own best path if it has none."""
+    """The blocks of the article at ``path``, or at the page's own best path if it has none."""
     blocks = list(_blocks(html or ""))
-    inside = [text for text, _, names in blocks if any(name == path for name, _ in names)]
-    if not inside and blocks:
+    if not any(name == path for _, _, names in blocks for name, _ in names):
         own = container_scores(html)
-        best = max(own, key=lambda name: (own[name], name)) if own else ""
-        inside = [text for text, _, names in blocks if not best or any(name == best for name, _ in names)]
-    return "\n".join(inside)
+        path = max(own, key=lambda name: (own[name], name)) if own else ""
+    if path:
+        path = _around(blocks, path)
+    return "\n".join(text for text, _, names in blocks if not path or any(name == path for name, _ in names))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
