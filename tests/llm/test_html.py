@@ -42,6 +42,17 @@ def test_articles_in_parts_are_whole():
         assert html.text_at(page, best).split("\n") == ["Title", "Lead", "One", words.strip(), "Two", words.strip(), "Closing"]
 
 
+def test_names_that_do_not_make_an_aside():
+    words = "many plain words in a part of the text " * 9
+    body = f"<h1>Title</h1><p>{words}</p><h2 id='related-work'>Related work</h2><section id='search-results'><p>{words}</p></section>"
+    beside = "<div class='sidebar'><p>About the author of these pages, who has written much.</p></div><div class='share'>Share this</div>"
+    for kind in ("content no-sidebar", "elementor-widget-text-editor", "has-header with-ads post"):
+        page = f"<body><div class='{kind}'>{body}</div>{beside}</body>"
+        scores = html.container_scores(page)
+        best = max(scores, key=scores.get)
+        assert html.text_at(page, best).split("\n") == ["Title", words.strip(), "Related work", words.strip()]
+
+
 def test_long_page():
     page = "<article>" + "<p>some text</p>" * 50_000 + "</article>"
     assert html.text_at(page, "/article").count("\n") == 49_999

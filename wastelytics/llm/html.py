@@ -33,23 +33,45 @@ _BLOCKS = frozenset(
     "h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 _CONTAINERS = frozenset("article body div main section td".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_WHOLE = frozenset("html body article main".split())  # never left out for their names
 _EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # What an opening tag ends although its own end tag is missing.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 # Parts of a page that never belong to its article, by tag and by words of class, id or role.
 _ASIDE_TAGS = frozenset("nav header footer aside form button menu dialog head".split())
 _ASIDE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
-    "cookies disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice notification pager pagination popup promo "
-    "promoted related replies respond search share sharing sidebar sidebars signup social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comments complementary consent contentinfo cookie "
+    "cookies disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notification pager pagination popup promo "
+    "promoted replies respond signup sponsor sponsored subscribe toolbar".split()
 )
+# Words that also name layouts and topics. Such an element is left out only if it is short or mostly links.
+_DOUBTFUL_WORDS = frozenset("comment notice related search share sharing sidebar sidebars social widget".split())
+_SHORT = 0.05  # of the page's text
+# Class names that tell which parts a page has or lacks, not what the element is.
+_LAYOUTS = re.compile(r"(?<![\w-])(?:no|has|hide|with|without)[-_][\w-]+", re.I)
 
 
-def _blocks(html: str):
+def _blocks(html: str) -> list[tuple[str, int, list[tuple[str, int]]]]:
     """(text, link characters, path) of each block of text outside the parts to leave out.
 
-    The path holds a (generalised path, number of the element) pair for each open element.
+    The path holds a pair for each open element: its generalised path, and its number if its
+    names leave in doubt whether it belongs to the article, else 0.
     """
+    blocks = list(_all_blocks(html))
+    doubtful: dict[int, list[int]] = defaultdict(lambda: [0, 0])
+    for text, links, path in blocks:
+        for _, number in path:
+            if number:
+                doubtful[number][0] += len(text)
+                doubtful[number][1] += links
+    least = _SHORT * sum(len(text) for text, _, _ in blocks)
+    gone = {number for number, (length, links) in doubtful.items() if length < least or 2 * links > length}
+    return [block for block in blocks if not any(number in gone for _, number in block[2])] if gone else blocks
+
+
+def _all_blocks(html: str):
+    """The blocks of ``_blocks`` and those of doubtful elements, whatever these hold."""
     open_: list[tuple[str, bool, tuple[str, int]]] = [("", False, ("", 0))]
     parts: list[str] = []
     links = in_link = at = number = 0
@@ -85,10 +107,12 @@ def _blocks(html: str):
             continue
         names = {k.lower(): a or b or c for k, a, b, c in _NAMES.findall(m[4])} if m[4] else {}
         kinds = sorted({x.lower() for x in _NAME_PARTS.findall(names.get("class", ""))})
-        words = {x.lower() for v in names.values() for x in _NAME_PARTS.findall(v)}
-        aside = open_[-1][1] or tag in _ASIDE_TAGS or tag not in ("html", "body", "article", "main") and bool(words & _ASIDE_WORDS)
+        if tag in _HEADINGS:
+            names.pop("id", None)  # made from the heading's own words
+        words = {x.lower() for v in names.values() for x in _NAME_PARTS.findall(_LAYOUTS.sub("", v))} if tag not in _WHOLE else set()
+        aside = open_[-1][1] or tag in _ASIDE_TAGS or bool(words & _ASIDE_WORDS)
         number += 1
-        open_.append((tag, aside, (f"{open_[-1][2][0]}/{'.'.join([tag, *kinds])}", number)))
+        open_.append((tag, aside, (f"{open_[-1][2][0]}/{'.'.join([tag, *kinds])}", number if words & _DOUBTFUL_WORDS else 0)))
     if not open_[-1][1]:
         parts.append(html[at:])
     if text := block():
@@ -98,11 +122,12 @@ def _blocks(html: str):
 def container_scores(html: str | None) -> dict[str, float]:
     """The share of a page's text that each container path holds, less for what lies deeper.
 
-    A block counts in full for its nearest container, and by half for each one further out.
+    A block counts in full for its nearest container, and by half for each one further out. Text
+    in a doubtful element counts by half.
     """
     scores: dict[str, float] = defaultdict(float)
     for text, links, path in _blocks(html or ""):
-        worth = max(0, len(text) - 2 * links)
+        worth = max(0, len(text) - 2 * links) / (2 if any(number for _, number in path) else 1)
         for name, _ in reversed(path):
             if name.rpartition("/")[2].split(".")[0] in _CONTAINERS:
                 scores[name] += worth
@@ -131,11 +156,14 @@ def _around(blocks: list, path: str) -> str:
 
 def text_at(html: str | None, path: str | None) -> str:
     """The blocks of the article at ``path``, or at the page's own best path if it has none."""
-    blocks = list(_blocks(html or ""))
+    blocks = _blocks(html or "")
     if not any(name == path for _, _, names in blocks for name, _ in names):
         own = container_scores(html)
         path = max(own, key=lambda name: (own[name], name)) if own else ""
     if path:
+        # Only what lies at the path itself, or in no doubtful element beside it, is sure to be of the article.
+        holders = {number for _, _, names in blocks if any(name == path for name, _ in names) for _, number in names}
+        blocks = [block for block in blocks if all(not number or number in holders for _, number in block[2])]
         path = _around(blocks, path)
     return "\n".join(text for text, _, names in blocks if not path or any(name == path for name, _ in names))
 
