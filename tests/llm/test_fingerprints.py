@@ -31,6 +31,12 @@ def test_anchors_are_the_runs_with_their_least_word_at_an_edge(spark):
     assert {(a["anchor"], a["place"] + 2) for a in found["a"]} <= {tuple(m) for m in found["moved"]}
 
 
+def test_texts_of_few_words_have_fingerprints_of_their_own(spark):
+    texts = [" ".join(f"word{size}x{n}x{k}" for k in range(size)) for size in (1, 3, 4, 5, 6) for n in range(60)]
+    rows = texts_of(spark, *texts).select(fingerprints.sketch(F.col("text")).alias("s")).collect()
+    assert all(r["s"] for r in rows) and len({tuple(r["s"]) for r in rows}) == len(texts)
+
+
 def test_odd_documents(spark, odd_docs, no_docs):
     rows = odd_docs.select("text", fingerprints.sketch(F.col("text")).alias("s")).collect()
     assert all(bool(r["s"]) == any(c.isalnum() for c in r["text"] or "") for r in rows)

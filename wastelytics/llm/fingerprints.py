@@ -35,8 +35,9 @@ def _anchors(text: Column, make) -> Column:
             closed = last.isNotNull() & (F.least(word, last) <= F.least(second, third))
             return F.when(closed, make(F.xxhash64(word, second, third, last), place))
 
-        short = F.array(make(F.xxhash64(words), F.lit(0)))
-        return F.when(F.size(words) >= RUN_WORDS, F.array_compact(F.transform(words, run))).when(F.size(words) > 0, short)
+        whole = F.array(make(F.xxhash64(words), F.lit(0)))
+        found = F.array(F.array_compact(F.transform(words, run)))
+        return F.when(F.size(words) > 0, F.transform(found, lambda runs: F.when(F.size(runs) > 0, runs).otherwise(whole))[0])
 
     return F.transform(F.array(_hashes(text)), of)[0]
 
@@ -45,7 +46,7 @@ def anchors(text: Column) -> Column:
     """array<struct<anchor, place>> of a text, place being the number of words before the run.
 
     Anchors that two texts share, at places that differ by the same number, mark a common
-    passage. A text of under four words is one anchor; null and texts without words have null.
+    passage. A text without such a run, of at most five words, is one anchor; null and texts without words have null.
     """
     return _anchors(text, lambda run, place: F.struct(run.alias("anchor"), place.alias("place")))
 
