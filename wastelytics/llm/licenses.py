@@ -46,7 +46,8 @@ def known_licenses(spark: SparkSession, folder: str | None = None) -> DataFrame:
     """(license, text) of the texts in ``folder``, one file for each form of a licence.
 
     File names are the licence's identifier, which may be followed by ``--`` and a note. The
-    default is the collection beside this module, read on the driver; it is a few kilobytes.
+    default is the collection beside this module, read on the driver; it is under 300 kilobytes. Its long
+    licences are also known without the advice that follows their terms.
     """
     if folder:
         files = spark.read.text(folder, wholetext=True).withColumn("file", F.element_at(F.split(F.input_file_name(), "/"), -1))
@@ -58,6 +59,8 @@ def known_licenses(spark: SparkSession, folder: str | None = None) -> DataFrame:
             text = f.read()
         # A file of notices has one per line.
         forms = text.splitlines() if name.endswith("--notices.txt") else [text]
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        forms += [terms, terms + end] if end else []
         rows += [(name.removesuffix(".txt").split("--")[0], form) for form in forms if form.strip()]
     return spark.createDataFrame(rows, "license string, text string")
 
