@@ -108,7 +108,7 @@ def _spans(wanted: Phrases, texts: pa.Array, slack: int) -> pa.Array:
 
 
 def _item_blocks(items: DataFrame) -> Iterator[Phrases]:
-    """The benchmark in blocks of bounded size; the driver holds one partition and one block."""
+    """The benchmark in blocks of bounded size; its caller holds all of them in the driver's memory."""
     ids, texts, size = [], [], 0
     kind = pa.int64() if items.schema["item_id"].dataType.typeName() in ("long", "integer", "short", "byte") else pa.string()
     for row in items.select("item_id", "text").where("text is not null").toLocalIterator():
