@@ -21,7 +21,7 @@ def test_whole_long_licenses(spark):
     texts = {}
     for row in known.collect():
         texts[row["license"]] = max(texts.get(row["license"], ""), row["text"], key=len)
-    names = ["Apache-2.0", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"]
+    names = ["Apache-2.0", "BSD-3-Clause", "CC-BY-SA-4.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"]
     docs = texts_of(spark, *[texts[name].replace("\n", " \r\n  ") for name in names], texts["GPL-3.0"].split("END OF TERMS")[0])
     assert all(len(texts[name]) > 1400 for name in names)
     found = {(r["doc_id"], r["license"]) for r in licenses.scan_licenses(docs, known).collect() if r["whole"]}
