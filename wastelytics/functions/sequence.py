@@ -87,6 +87,40 @@ def over_row_chunks(
     return out.where(~F.col(HALO)).drop(CHUNK, HALO)
 
 
+def with_neighbours(
+    events: DataFrame,
+    key: str,
+    order: Sequence[str],
+    bucket: Column,
+    before: dict[str, Column] | None = None,
+    after: dict[str, Column] | None = None,
+) -> DataFrame:
+    """An as-of join within one table of mixed events.
+
+    For each name in ``before``, adds the last non-NULL value of its column among the key's
+    earlier rows by ``order``, however far back; for ``after``, the first among its later rows. A
+    row's own value doesn't count. ``order`` must settle all ties that matter.
+
+    ``bucket`` must be non-decreasing in ``order``, for example the hour of the event. Rows are
+    ordered within (key, bucket) only; what earlier or later buckets hold is looked up in a
+    table with one row per key and bucket. So no task needs all events of a key.
+    """
+    events = events.withColumn(BUCKET, bucket)
+    rank = F.struct(*order)
+    sides = [("back", True, before or {}), ("ahead", False, after or {})]
+    held = {f"_{side}_{name}": F.max_by(value, F.when(value.isNotNull(), rank)) if back else F.min_by(value, F.when(value.isNotNull(), rank))
+            for side, back, columns in sides for name, value in columns.items()}
+    found, rows, beyond = events.groupBy(key, BUCKET).agg(*[c.alias(n) for n, c in held.items()]), {}, {}
+    for side, back, columns in sides:
+        turn = F.asc if back else F.desc
+        over = lambda keys, by: Window.partitionBy(*keys).orderBy(*[turn(c) for c in by]).rowsBetween(Window.unboundedPreceding, -1)
+        for name, value in columns.items():
+            beyond[f"_{side}_{name}"] = F.last(f"_{side}_{name}", ignorenulls=True).over(over([key], [BUCKET]))
+            rows[name] = F.coalesce(F.last(value, ignorenulls=True).over(over([key, BUCKET], order)), F.col(f"_{side}_{name}"))
+    found = found.select(key, BUCKET, *[c.alias(n) for n, c in beyond.items()])
+    return events.join(found, [key, BUCKET]).withColumns(rows).drop(BUCKET, *held)
+
+
 def running(w: Window) -> Window:
     """The frame from the first row of the window partition to the current row."""
     return w.rowsBetween(Window.unboundedPreceding, 0)

@@ -70,6 +70,13 @@ def history_between(history: DataFrame, lo, hi) -> DataFrame:
     return history.where((F.col("measured_at") >= ts(start)) & (F.col("measured_at") < ts(end)))
 
 
+def arrival_order(fields: list[str]) -> Column:
+    """What decides between readings of one container and clock minute; the least wins."""
+    tail = [c for c in ("device_id", "temperature", "battery_pct") if c in fields]
+    parts = ["received_at", "measured_at", F.col("fill_rate").isNull(), "fill_rate", *[F.col(c).isNull() for c in tail], *tail]
+    return F.struct(*[(F.col(c) if isinstance(c, str) else c).alias(f"o{n}") for n, c in enumerate(parts)])
+
+
 def dedup_readings(batch: DataFrame, history: DataFrame) -> DataFrame:
     """One reading per container and clock minute; minutes already stored are dropped.
 
@@ -83,12 +90,7 @@ def dedup_readings(batch: DataFrame, history: DataFrame) -> DataFrame:
     lo, hi = time_bounds(batch)
     fresh = b.join(stored_minutes(history_between(history, lo, hi)), ["container_id", "minute"], "left_anti")
     fields = [c for c in fresh.columns if c not in ("container_id", "minute")]
-    tail = [c for c in ("device_id", "temperature", "battery_pct") if c in fields]
-    order = F.struct(
-        "received_at", "measured_at", F.col("fill_rate").isNull(), "fill_rate",
-        *[F.col(c).isNull() for c in tail], *tail,
-    )
-    return fresh.groupBy("container_id", "minute").agg(F.min_by(F.struct(*fields), order).alias("_r")).select(
+    return fresh.groupBy("container_id", "minute").agg(F.min_by(F.struct(*fields), arrival_order(fields)).alias("_r")).select(
         "container_id", "minute", *[F.col("_r." + c).alias(c) for c in fields]
     )
 
