@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import awards
 from ..operators import engagement as ops
-from .common import tables
+from .common import AS_OF, output_dir, tables
 
 
 def _ledger(t):
@@ -51,3 +52,14 @@ def user_impact(spark: SparkSession, root: str) -> DataFrame:
     """Per-user points, reports, collections, first activity and CO2 saved."""
     t = tables(spark, root)
     return ops.user_impact(t.users, _ledger(t), t.signalements, t.collections)
+
+
+def award_badges(spark: SparkSession, root: str, as_of=AS_OF, store: str | None = None) -> DataFrame:
+    """Grant citizens the badges whose stored condition their activity now meets; returns the new grants.
+
+    ``store`` is the folder of earlier batches' grants, points and notifications; without it the
+    job starts one in its own fresh folder.
+    """
+    t = tables(spark, root)
+    run = output_dir(spark, "award_badges")
+    return awards.award_badges(t.users, t.badges, t.user_badges, t.signalements, t.collections, store or run, run, as_of)
