@@ -42,7 +42,10 @@ def test_dashboard_of_one_zone(spark, sf0001):
     keys = [r.key_container for r in own.collect()]
     april = t.collections.where(F.col("container_id").isin(keys) & F.col("collected_at").between("2026-04-16", "2026-04-30 23:59:59.999999"))
     kpis = {r.kpi: r.value for r in reports.dashboard_kpis(spark, sf0001, zone_id=zone).collect()}
-    assert kpis["active_containers"] == own.where("is_active").count()
+    assert kpis["active_containers"] == t.containers.where("is_active").count()
+    summary = reports.report_summary(spark, sf0001, zone_id=zone).first()
+    assert summary.active_containers == kpis["active_containers"]
+    assert summary.collection_count == t.collections.where(F.col("container_id").isin(keys) & F.col("collected_at").between("2026-04-01", "2026-04-30 23:59:59.999999")).count()
     assert kpis["collection_count"] == april.count()
     assert {r.zone_id for r in reports.zone_collections(spark, sf0001, zone_id=zone).collect()} <= {zone}
     days = t.fill_history.where(F.col("container_id").isin(keys) & ~F.col("is_outlier") & F.col("measured_at").between("2026-04-01", "2026-04-30 23:59:59.999999"))

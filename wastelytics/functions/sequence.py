@@ -144,3 +144,17 @@ def global_row_number(df: DataFrame, bucket: Column, order: Sequence[Column | st
         .withColumn(name, F.col("_offset") + F.row_number().over(inner))
         .drop(BUCKET, "_offset")
     )
+
+
+def numbered_in_file_order(rows: DataFrame, name: str = "row") -> DataFrame:
+    """Rows read from files, numbered from 1 in the order of the files' paths and of their lines.
+
+    ``rows`` must come straight from a file scan. The rows of each input split are counted first;
+    the splits before it then tell where a split's numbers start, so no task sees more than its own.
+    """
+    at = {"_path": F.col("_metadata.file_path"), "_offset": F.col("_metadata.file_block_start"), "_id": F.monotonically_increasing_id()}
+    split = rows.select(*[c.alias(n) for n, c in at.items()]).groupBy("_path", "_offset").agg(F.count("*").alias("_n"), F.min("_id").alias("_first"))
+    before = F.sum("_n").over(Window.orderBy("_path", "_offset").rowsBetween(Window.unboundedPreceding, -1))  # a row per split
+    starts = split.select("_path", "_offset", (F.coalesce(before, F.lit(0)) - F.col("_first") + 1).alias("_start"))
+    placed = rows.select("*", *[c.alias(n) for n, c in at.items()])
+    return placed.join(starts, ["_path", "_offset"]).withColumn(name, F.col("_id") + F.col("_start")).drop(*at, "_start")

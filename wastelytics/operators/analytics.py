@@ -45,10 +45,11 @@ def dashboard_kpis(
     routes: DataFrame,
     start: str,
     end: str,
+    fleet: DataFrame | None = None,
 ) -> DataFrame:
     """Six indicators with their value for the period, the previous period and the change.
 
-    Each fact is scanned once for both periods with conditional aggregates.
+    The active containers are those of the whole ``fleet``, if the other tables hold one zone. Each fact is scanned once for both periods with conditional aggregates.
     """
     ps, pe = previous_period(start, end)
     s, e = _d(start), _d(end)
@@ -73,7 +74,7 @@ def dashboard_kpis(
         F.coalesce(F.sum(F.when(cur_r, F.col("distance_m"))), F.lit(0)).alias("d_cur"),
         F.coalesce(F.sum(F.when(prev_r, F.col("distance_m"))), F.lit(0)).alias("d_prev"),
     )
-    active = containers.where(F.col("is_active")).agg(F.count(F.lit(1)).alias("a"))
+    active = (containers if fleet is None else fleet).where(F.col("is_active")).agg(F.count(F.lit(1)).alias("a"))
     one = coll.crossJoin(fill).crossJoin(over).crossJoin(dist).crossJoin(active)
     rows = [
         ("volume_collected_l", F.col("v_cur"), F.col("v_prev")),
@@ -172,9 +173,10 @@ def incident_timeline(signalements: DataFrame, alerts: DataFrame, start: str, en
 
 
 def report_summary(
-    containers: DataFrame, collections: DataFrame, history: DataFrame, daily: DataFrame, start: str, end: str
+    containers: DataFrame, collections: DataFrame, history: DataFrame, daily: DataFrame, start: str, end: str, fleet: DataFrame | None = None
 ) -> DataFrame:
-    """One row of report figures for ``[start, end]``; the active count ignores the period."""
+    """One row of report figures for ``[start, end]``; the active count ignores the period and is that
+    of the whole ``fleet``, if the other tables hold one zone."""
     coll = collections.where(ts_between_dates(F.col("collected_at"), start, end)).agg(
         F.count(F.lit(1)).alias("collection_count"),
         F.coalesce(F.sum("volume_collected_l"), F.lit(0)).cast("double").alias("volume_l"),
@@ -185,7 +187,7 @@ def report_summary(
     over = overflow_readings(history.where(ts_between_dates(F.col("measured_at"), start, end)), containers).agg(
         F.count(F.lit(1)).alias("overflow_count")
     )
-    active = containers.where(F.col("is_active")).agg(F.count(F.lit(1)).alias("active_containers"))
+    active = (containers if fleet is None else fleet).where(F.col("is_active")).agg(F.count(F.lit(1)).alias("active_containers"))
     return active.crossJoin(coll).crossJoin(days).crossJoin(over).select(
         "active_containers", "collection_count", "volume_l", "avg_fill_rate", "overflow_count"
     )

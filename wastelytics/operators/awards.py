@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from ..functions.exprs import ts
 from . import engagement
-from .storage import _exists
+from .storage import exists
 
 TERM = r"(points|zones|count)\s*>=\s*(\d+)"
 CONDITION = rf"^\s*{TERM}(\s*and\s*{TERM})*\s*$"
@@ -75,7 +75,7 @@ def eligible(users: DataFrame, badges: DataFrame, held: DataFrame, done: DataFra
 
 
 def _stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(path) if _exists(spark, path) else spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def award_badges(users: DataFrame, badges: DataFrame, user_badges: DataFrame, signalements: DataFrame, collections: DataFrame, store: str, run: str, as_of) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -58,16 +58,20 @@ def _micros(c: Column) -> Column:
 def exact_median_by(df: DataFrame, key: str, value: str, bucket: Column) -> DataFrame:
     """Exact interpolated median of ``value`` per ``key``, without gathering a group in one task.
 
-    Values are ranked with the skew-safe row sequence (``bucket`` non-decreasing in value),
-    then the one or two middle ranks are picked by an equi-join on (key, rank).
+    Equal values are counted first, so a sensor with a fixed cadence leaves a single row. Counts by
+    ``bucket`` (non-decreasing in value) then tell which bucket holds the middle ranks, and only that
+    bucket's distinct values are put in order.
     """
-    ranked = with_row_index(df.select(key, value, F.lit(0).alias("_t")), key, [value, "_t"], bucket, idx="_r")
-    n = ranked.groupBy(key).agg((F.max("_r") + 1).alias("_n"))
-    mids = n.select(
-        key, F.floor((F.col("_n") - 1) / 2).cast("long").alias("_lo"), F.ceil((F.col("_n") - 1) / 2).cast("long").alias("_hi")
-    )
-    picks = mids.select(key, F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_r"))
-    return ranked.join(picks, [key, "_r"]).groupBy(key).agg(F.avg(value).alias("median"))
+    counts = df.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_n")).withColumn("_bucket", bucket)
+    buckets = counts.groupBy(key, "_bucket").agg(F.sum("_n").alias("_size"))
+    whole, so_far = Window.partitionBy(key), Window.partitionBy(key).orderBy("_bucket")
+    total, end = F.sum("_size").over(whole), F.sum("_size").over(running(so_far))
+    placed = buckets.select(key, "_bucket", (end - F.col("_size")).alias("_start"), end.alias("_end"), F.floor((total - 1) / 2).alias("_lo"), F.floor(total / 2).alias("_hi"))
+    middle = placed.where((F.col("_start") <= F.col("_hi")) & (F.col("_end") > F.col("_lo"))).drop("_end")
+    upto = F.col("_start") + F.sum("_n").over(running(Window.partitionBy(key, "_bucket").orderBy(value)))
+    ranked = counts.join(middle, [key, "_bucket"]).select(key, value, "_lo", "_hi", (upto - F.col("_n")).alias("_from"), upto.alias("_upto"))
+    at = lambda rank: F.max(F.when((F.col("_from") <= F.col(rank)) & (F.col("_upto") > F.col(rank)), F.col(value)))
+    return ranked.groupBy(key).agg(((at("_lo") + at("_hi")) / 2).alias("median"))
 
 
 def infer_cadence(base: DataFrame) -> DataFrame:
@@ -202,22 +206,25 @@ def temporal_split(features: DataFrame, ratio: float = 0.85) -> DataFrame:
     ).drop("_rank", "_n")
 
 
-def serving_features(
-    history: DataFrame, containers: DataFrame, density: DataFrame, shifts: Shifts, as_of: str | dt.datetime
+def serving_features_at(
+    history: DataFrame, containers: DataFrame, density: DataFrame, shifts: Shifts, dates: list[dt.datetime]
 ) -> tuple[DataFrame, DataFrame]:
-    """One feature vector per eligible active container, and the containers refused with a reason.
+    """Feature vectors per active container and ``as_of`` in ``dates``, and what is refused with a reason.
 
-    Eligible: non-NULL type and at least ``s24 + 1`` base readings. Lags fall back to the
+    Each vector comes from readings up to its date only; all dates share one pass over the
+    history. Eligible: non-NULL type and at least ``s24 + 1`` base readings by then. Lags fall back to the
     latest value when the history is shorter; means leave out the latest reading.
     """
     s1, s24, s7d = shifts.s1, shifts.s24, shifts.s7d
-    base = training_base(history, containers)
-    seq = sequenced(base)
-    n = base.groupBy("container_id").agg(F.count(F.lit(1)).alias("_n"))
-    rev = seq.join(n, "container_id").withColumn("_rev", F.col("_n") - 1 - F.col(IDX)).where(F.col("_rev") <= s7d)
+    times = F.array(*[ts(d) for d in dates])
+    base = training_base(history.where(F.col("measured_at") <= ts(max(dates))), containers)
+    until = base.select("container_id", F.explode(F.filter(times, lambda d: F.col("measured_at") <= d)).alias("as_of"))
+    n = until.groupBy("container_id", "as_of").agg(F.count(F.lit(1)).alias("_n"))
+    back = F.col("_n") - 1 - F.col(IDX)
+    rev = sequenced(base).join(n, "container_id").withColumn("_rev", back).where((F.col("_rev") >= 0) & (F.col("_rev") <= s7d))
     f = F.col("fill_rate")
     r = F.col("_rev")
-    agg = rev.groupBy("container_id").agg(
+    agg = rev.groupBy("container_id", "as_of").agg(
         F.first("_n").alias("_n"),
         F.max(F.when(r == 0, f)).alias("_r0"),
         F.max(F.when(r == s1, f)).alias("_r1"),
@@ -227,22 +234,21 @@ def serving_features(
         (F.sum(F.when((r >= 1) & (r <= s7d), f)).cast("double") / F.count_if((r >= 1) & (r <= s7d))).alias("_m7"),
     )
     dims = containers.where(F.col("is_active")).select(
-        F.col("key_container").alias("container_id"), "capacity_liters", "type_id", "zone_id"
+        F.col("key_container").alias("container_id"), "capacity_liters", "type_id", "zone_id", F.explode(times).alias("as_of")
     )
-    j = dims.join(agg, "container_id", "left")
+    j = dims.join(agg, ["container_id", "as_of"], "left")
     reason = F.when(F.col("type_id").isNull(), F.lit("missing_type")).when(
         F.coalesce(F.col("_n"), F.lit(0)) < s24 + 1, F.lit("insufficient_history")
     )
     j = j.withColumn("reject_reason", reason)
     refused = j.where(F.col("reject_reason").isNotNull()).select(
-        "container_id", F.coalesce(F.col("_n"), F.lit(0)).alias("readings"), "reject_reason"
+        "container_id", "as_of", F.coalesce(F.col("_n"), F.lit(0)).alias("readings"), "reject_reason"
     )
     ok = j.where(F.col("reject_reason").isNull())
-    at = ts(as_of)
     dens = F.broadcast(density.select("zone_id", "density_km2"))
     lag1 = F.coalesce(F.col("_r1"), F.col("_r0"))
-    vec = calendar_features(ok.withColumn("_at", at), "_at").join(dens, "zone_id", "left").select(
-        "container_id",
+    vec = calendar_features(ok, "as_of").join(dens, "zone_id", "left").select(
+        "container_id", "as_of",
         "hour", "day_of_week", "day_of_month", "is_weekend", "is_peak_hour",
         lag1.cast("double").alias("fill_rate_1h_ago"),
         F.coalesce(F.col("_r24"), F.col("_r0")).cast("double").alias("fill_rate_24h_ago"),
@@ -257,6 +263,15 @@ def serving_features(
     return vec, refused
 
 
+def serving_features(
+    history: DataFrame, containers: DataFrame, density: DataFrame, shifts: Shifts, as_of: str | dt.datetime
+) -> tuple[DataFrame, DataFrame]:
+    """:func:`serving_features_at` for a single date: vectors and refused containers."""
+    at = dt.datetime.fromisoformat(as_of) if isinstance(as_of, str) else as_of
+    vec, refused = serving_features_at(history, containers, density, shifts, [at])
+    return vec.drop("as_of"), refused.drop("as_of")
+
+
 def feature_correlation(features: DataFrame, cols=(*FEATURES, TARGET)) -> DataFrame:
     """Pearson matrix of the features and target in long form; NULL for a constant column."""
     cols = list(cols)

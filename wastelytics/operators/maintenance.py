@@ -17,6 +17,9 @@ from ..functions import geo as G
 from ..functions.exprs import PCT, fill_status, ts
 from ..functions.sequence import global_row_number
 
+# New keys are handed out in runs of about so many changes, each run in one task.
+KEYS_AT_ONCE = 100_000
+
 LITRES = T.DecimalType(10, 2)
 
 
@@ -187,7 +190,7 @@ def apply_container_changes(containers: DataFrame, changes: DataFrame, zones: Da
     outcome row has ``change_id, key_container, reject_reason``.
     """
     cap, thr = F.col("capacity_liters"), F.col("fill_threshold_pct")
-    per_key = Window.partitionBy("key_container").orderBy("change_id")
+    per_key = Window.partitionBy("key_container", F.when(F.col("key_container").isNull(), F.col("change_id"))).orderBy("change_id")
     ch = changes.withColumn("_nth", F.when(F.col("key_container").isNotNull(), F.row_number().over(per_key)))
     cur = containers.select(F.col("key_container"), F.col("is_active").alias("_active"))
     ch = ch.join(cur, "key_container", "left")
@@ -209,7 +212,7 @@ def apply_container_changes(containers: DataFrame, changes: DataFrame, zones: Da
     ok = ch.where(F.col("reject_reason").isNull())
     # New keys continue after the largest stored key, in change order.
     top = containers.agg(F.coalesce(F.max("key_container"), F.lit(0)).alias("_max"))
-    inserts = global_row_number(ok.where(F.col("op") == "insert"), F.lit(0), ["change_id"], name="_k").crossJoin(top)
+    inserts = global_row_number(ok.where(F.col("op") == "insert"), F.floor(F.col("change_id") / KEYS_AT_ONCE), ["change_id"], name="_k").crossJoin(top)
     inserts = inserts.withColumn("key_container", F.col("_max") + F.col("_k")).drop("_k", "_max")
     now = ts(as_of)
     new_rows = inserts.select(
@@ -256,7 +259,7 @@ def apply_zone_changes(zones: DataFrame, changes: DataFrame, dependants: dict[st
     ``changes``: ``change_id, op, key_zone, name, postal_code, polygon``. A delete sets
     ``zone_id`` to NULL in every dependant table. Returns ``(zones, dependants, outcomes)``.
     """
-    per_key = Window.partitionBy("key_zone").orderBy("change_id")
+    per_key = Window.partitionBy("key_zone", F.when(F.col("key_zone").isNull(), F.col("change_id"))).orderBy("change_id")
     ch = changes.withColumn("_nth", F.when(F.col("key_zone").isNotNull(), F.row_number().over(per_key)))
     ch = ch.join(zones.select("key_zone", F.lit(True).alias("_exists")), "key_zone", "left")
     # Postal codes held after the batch: stored codes of untouched zones plus proposed ones.
@@ -285,7 +288,7 @@ def apply_zone_changes(zones: DataFrame, changes: DataFrame, dependants: dict[st
     ch = ch.withColumn("reject_reason", reason)
     ok = ch.where(F.col("reject_reason").isNull())
     top = zones.agg(F.coalesce(F.max("key_zone"), F.lit(0)).alias("_max"))
-    ins = global_row_number(ok.where(F.col("op") == "insert"), F.lit(0), ["change_id"], name="_k").crossJoin(top)
+    ins = global_row_number(ok.where(F.col("op") == "insert"), F.floor(F.col("change_id") / KEYS_AT_ONCE), ["change_id"], name="_k").crossJoin(top)
     ins = ins.select((F.col("_max") + F.col("_k")).alias("key_zone"), "postal_code", "name", "polygon", "change_id", "op")
     upd = ok.where(F.col("op") == "update").select("key_zone", F.col("name").alias("_n"), F.col("postal_code").alias("_p"), F.col("polygon").alias("_g"))
     deleted = ok.where(F.col("op") == "delete").select("key_zone")
@@ -401,7 +404,7 @@ def import_report(classified: DataFrame) -> DataFrame:
 def insert_imported(valid: DataFrame, containers: DataFrame, zones: DataFrame, as_of) -> DataFrame:
     """New container rows for accepted import rows: keys after the largest, zone by GE2."""
     top = containers.agg(F.coalesce(F.max("key_container"), F.lit(0)).alias("_max"))
-    rows = global_row_number(valid, F.lit(0), ["row"], name="_k").crossJoin(top).withColumn(
+    rows = global_row_number(valid, F.floor(F.col("row") / KEYS_AT_ONCE), ["row"], name="_k").crossJoin(top).withColumn(
         "key_container", F.col("_max") + F.col("_k")
     )
     base = rows.select(

@@ -26,7 +26,7 @@ from . import timeseries
 MONTH = "month"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -45,7 +45,7 @@ def _list_dirs(spark: SparkSession, path: str) -> list[str]:
 def read_history_store(spark: SparkSession, path: str) -> DataFrame:
     """The appended readings (empty with the reading schema when nothing was stored yet)."""
     schema = T.StructType([*READING.fields, T.StructField(MONTH, T.StringType())])
-    if not _exists(spark, path):
+    if not exists(spark, path):
         return spark.createDataFrame([], schema).drop(MONTH)
     return spark.read.schema(schema).parquet(path).drop(MONTH)
 
@@ -60,7 +60,7 @@ def append_measurements(batch: DataFrame, path: str) -> DataFrame:
     """
     spark = batch.sparkSession
     rows = batch.select(*READING.fieldNames())
-    if _exists(spark, path):
+    if exists(spark, path):
         stored = read_history_store(spark, path).select("container_id", minute_of(F.col("measured_at")).alias("_minute"))
         rows = rows.withColumn("_minute", minute_of(F.col("measured_at"))).join(
             stored, ["container_id", "_minute"], "left_anti"
@@ -99,7 +99,7 @@ def latest_version(spark: SparkSession, path: str) -> int | None:
     manifests = os.path.join(path, "_manifest")
     done = [
         v for v in (_version_of(n) for n in _list_dirs(spark, manifests))
-        if v is not None and _exists(spark, os.path.join(manifests, f"version={v}", "_SUCCESS"))
+        if v is not None and exists(spark, os.path.join(manifests, f"version={v}", "_SUCCESS"))
     ]
     return max(done) if done else None
 

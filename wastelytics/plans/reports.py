@@ -25,7 +25,7 @@ def dashboard_kpis(spark: SparkSession, root: str, start="2026-04-16", end="2026
     t = tables(spark, root, zone_id)
     ps, _ = ops.previous_period(start, end)
     return ops.dashboard_kpis(
-        t.collections, t.containers, t.fill_history, _daily_in(t, ps, end), t.routes, start, end
+        t.collections, t.containers, t.fill_history, _daily_in(t, ps, end), t.routes, start, end, tables(spark, root).containers
     )
 
 
@@ -61,11 +61,11 @@ def incident_timeline(spark: SparkSession, root: str, day="2026-04-30", zone_id=
     return found if kind is None else found.where(F.col("type") == kind)
 
 
-def report_summary(spark: SparkSession, root: str, start=MONTH_START, end=MONTH_END, fmt="csv") -> DataFrame:
-    """Monthly report figures, also written as a CSV (or Parquet) file under the shared folder."""
-    t = tables(spark, root)
+def report_summary(spark: SparkSession, root: str, start=MONTH_START, end=MONTH_END, fmt="csv", zone_id=None) -> DataFrame:
+    """Monthly report figures, of one zone if given, also written as a CSV (or Parquet) file under the shared folder."""
+    t = tables(spark, root, zone_id)
     hist = t.fill_history.where(ts_between_dates(F.col("measured_at"), start, end))
-    out = ops.report_summary(t.containers, t.collections, hist, _daily_in(t, start, end), start, end)
+    out = ops.report_summary(t.containers, t.collections, hist, _daily_in(t, start, end), start, end, tables(spark, root).containers)
     path = output_dir(spark, "report_summary")
     writer = out.coalesce(1).write.mode("overwrite")
     (writer.option("header", True).csv(path) if fmt == "csv" else writer.parquet(path))

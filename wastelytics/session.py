@@ -46,7 +46,11 @@ def shared_dir(spark: SparkSession) -> str:
     return path.removeprefix("file:")
 
 
+def output_root(spark: SparkSession) -> str:
+    """The folder of all jobs' outputs, inside the shared folder unless set otherwise."""
+    return spark.conf.get("spark.wastelytics.outputDir", None) or os.path.join(shared_dir(spark), "wastelytics")
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh output folder for one run of a job, inside the shared folder."""
-    base = spark.conf.get("spark.wastelytics.outputDir", None) or os.path.join(shared_dir(spark), "wastelytics")
-    return os.path.join(base, f"{job}-{uuid.uuid4().hex[:12]}")
+    return os.path.join(output_root(spark), f"{job}-{uuid.uuid4().hex[:12]}")

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.geo import polygon_geojson
+from ..functions.sequence import numbered_in_file_order
 from .schemas import POLYGON
 
 _GEOJSON = T.StructType([T.StructField("type", T.StringType()), T.StructField("coordinates", POLYGON)])
@@ -116,40 +117,39 @@ def read_export_csv(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     )
 
 
+ROW = "_row_in_files"
 IMPORT_FIELDS = ("lat", "lng", "type_name", "capacity_liters", "fill_threshold_pct")
 
 
 def read_container_file(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
-    """Read an import file as strings, rows numbered from 1 in file order.
+    """Read an import file, or a folder of them, as strings; rows are numbered from 1 on through all files.
 
     CSV: a header row, optional UTF-8 BOM; ``LAT/Lat`` and ``type`` spellings are accepted.
-    JSON: one document whose root is an array of objects.
+    JSON: each file is one document whose root is an array of objects.
     """
     if fmt == "csv":
-        raw = spark.read.option("header", True).option("encoding", "UTF-8").csv(path)
-        names = {c: c.lstrip("﻿").strip().lower() for c in raw.columns}
-        raw = raw.select([F.col(f"`{c}`").alias(n) for c, n in names.items()])
+        raw = numbered_in_file_order(spark.read.option("header", True).option("encoding", "UTF-8").csv(path), ROW)
+        names = {c: c.lstrip("\ufeff").strip().lower() for c in raw.columns if c != ROW}
+        raw = raw.select(ROW, *[F.col(f"`{c}`").alias(n) for c, n in names.items()])
         if "type_name" not in raw.columns and "type" in raw.columns:
             raw = raw.withColumnRenamed("type", "type_name")
         for f in IMPORT_FIELDS:
             if f not in raw.columns:
                 raw = raw.withColumn(f, F.lit(None).cast("string"))
-        numbered = raw.withColumn("_file", F.input_file_name()).withColumn("_mono", F.monotonically_increasing_id())
-        from pyspark.sql import Window
-
-        w = Window.partitionBy("_file").orderBy("_mono")
-        return numbered.select(F.row_number().over(w).alias("row"), *IMPORT_FIELDS)
+        return raw.select(F.col(ROW).alias("row"), *IMPORT_FIELDS)
     if fmt == "json":
-        doc = spark.read.option("wholetext", True).text(path)
+        doc = spark.read.option("wholetext", True).text(path).select("value", F.col("_metadata.file_path").alias("_path"))
         elem = T.MapType(T.StringType(), T.StringType())
         arr = F.from_json(F.col("value"), T.ArrayType(elem))
-        rows = doc.select(F.posexplode(arr).alias("_pos", "_m"))
+        before = F.sum("_n").over(Window.orderBy("_path").rowsBetween(Window.unboundedPreceding, -1))  # a row per file
+        starts = doc.select("_path", F.greatest(F.size(arr), F.lit(0)).alias("_n")).select("_path", F.coalesce(before, F.lit(0)).alias("_start"))
+        rows = doc.select("_path", F.posexplode(arr).alias("_pos", "_m")).join(starts, "_path")
         lower = F.transform_keys(F.col("_m"), lambda k, v: F.lower(k))
         def get(*keys: str):
             return F.coalesce(*[F.element_at(lower, k) for k in keys])
 
         return rows.select(
-            (F.col("_pos") + 1).alias("row"),
+            (F.col("_start") + F.col("_pos") + 1).alias("row"),
             get("lat").alias("lat"),
             get("lng").alias("lng"),
             get("type_name", "type").alias("type_name"),

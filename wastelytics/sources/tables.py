@@ -104,6 +104,12 @@ class Tables:
             out._cache[name] = rows.join(own, "container_id", "left_semi").select(*rows.columns)
         return out
 
+    def until(self, time) -> Tables:
+        """The tables with the readings measured at or before ``time`` only."""
+        out = Tables(self.spark, self.root)
+        out._cache["fill_history"] = self.fill_history.where(F.col("measured_at") <= F.lit(time).cast("timestamp_ntz"))
+        return out
+
     def lookup(self, name: str) -> DataFrame:
         """A fixed-size lookup table, marked for broadcast."""
         if name not in FIXED_TABLES:

@@ -41,7 +41,7 @@ _BATTERY = "device_id long, battery_pct decimal(5,2), reading_at timestamp_ntz,
 
 def _part(spark: SparkSession, store: str, name: str, schema) -> DataFrame:
     path = os.path.join(store, name)
-    return spark.read.schema(schema).parquet(path) if storage._exists(spark, path) else spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path) if storage.exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def _put(rows: DataFrame, store: str, name: str, tick: int) -> None:
