@@ -53,6 +53,35 @@ def test_names_that_do_not_make_an_aside():
         assert html.text_at(page, best).split("\n") == ["Title", words.strip(), "Related work", words.strip()]
 
 
+def main_text(page):
+    scores = html.container_scores(page)
+    return html.text_at(page, max(scores, key=scores.get)).split("\n")
+
+
+def test_small_parts_of_an_article_stay():
+    words = "many plain words in a part of the text " * 30
+    part = "<div class='share-price'><p>Price is 5</p></div><section class='notice-board'><p>Closed on Monday</p></section>"
+    links = "<div class='related'><a href=x>Other story</a></div><div class='comment odd'><p>A reader says hi</p></div>"
+    for before, after in (("<article>", "</article>"), ("<div class=post>", "</div>")):
+        assert main_text(f"<body>{before}<p>{words}</p>{part}{links}<p>End</p>{after}</body>") == [words.strip(), "Price is 5", "Closed on Monday", "End"]
+
+
+def test_icons_and_headers_of_articles():
+    words = "many plain words in a part of the text " * 9
+    page = f"<body><header><h1>Site</h1></header><article><header><h1>Title</h1></header><p><svg class='a>b' width=1/> {words}</p><svg><path d='M0'/></svg><p>End</p></article></body>"
+    assert main_text(page) == ["Title", words.strip(), "End"]
+    page = f"<body><div class='site-header'>Site</div><div class=main><div class='entry-header'><h1>Title</h1></div><p>{words}</p></div></body>"
+    assert main_text(page) == ["Title", words.strip()]
+
+
+def test_repeated_pages_and_tied_paths(spark):
+    """Two containers with equal text: the first path in order wins, however often the page occurs."""
+    page = "<body><div class=b><p>equal words</p></div><div class=a><p>words equal</p></div></body>"
+    pages = spark.createDataFrame([(1, "http://a.example/1", page)] * 3 + [(2, "http://a.example/2", page)], "page_id int, url string, html string")
+    found = html.extract_text(pages).collect()
+    assert len(found) == 4 and len({r["text"] for r in found}) == 1
+
+
 def test_long_page():
     page = "<article>" + "<p>some text</p>" * 50_000 + "</article>"
     assert html.text_at(page, "/article").count("\n") == 49_999

@@ -20,7 +20,7 @@ from ..session import run_dir
 from . import samples
 
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe|select)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*/>|<(script|style|noscript|template|textarea|title|svg|iframe|select)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
     re.S | re.I,
 )
@@ -45,18 +45,22 @@ _ASIDE_WORDS = frozenset(
     "cookies disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notification pager pagination popup promo "
     "promoted replies respond signup sponsor sponsored subscribe toolbar".split()
 )
-# Words that also name layouts and topics. Such an element is left out only if it is short or mostly links.
+# Words that also name layouts and topics. Inside the article such an element is left out only if it is
+# mostly links or a reader's comment, elsewhere also if it is short.
 _DOUBTFUL_WORDS = frozenset("comment notice related search share sharing sidebar sidebars social widget".split())
 _SHORT = 0.05  # of the page's text
+# A header with such a name, or in an article element, belongs to the article and has its title.
+_OF_ARTICLE = frozenset("article content entry post story".split())
 # Class names that tell which parts a page has or lacks, not what the element is.
 _LAYOUTS = re.compile(r"(?<![\w-])(?:no|has|hide|with|without)[-_][\w-]+", re.I)
 
 
-def _blocks(html: str) -> list[tuple[str, int, list[tuple[str, int]]]]:
+def _blocks(html: str, short: float = _SHORT) -> list[tuple[str, int, list[tuple[str, int]]]]:
     """(text, link characters, path) of each block of text outside the parts to leave out.
 
     The path holds a pair for each open element: its generalised path, and its number if its
-    names leave in doubt whether it belongs to the article, else 0.
+    names leave in doubt whether it belongs to the article, else 0. Doubtful elements go if they are mostly links
+    or hold less than the share ``short`` of the page's text.
     """
     blocks = list(_all_blocks(html))
     doubtful: dict[int, list[int]] = defaultdict(lambda: [0, 0])
@@ -65,7 +69,7 @@ def _blocks(html: str) -> list[tuple[str, int, list[tuple[str, int]]]]:
             if number:
                 doubtful[number][0] += len(text)
                 doubtful[number][1] += links
-    least = _SHORT * sum(len(text) for text, _, _ in blocks)
+    least = short * sum(len(text) for text, _, _ in blocks)
     gone = {number for number, (length, links) in doubtful.items() if length < least or 2 * links > length}
     return [block for block in blocks if not any(number in gone for _, number in block[2])] if gone else blocks
 
@@ -110,7 +114,12 @@ def _all_blocks(html: str):
         if tag in _HEADINGS:
             names.pop("id", None)  # made from the heading's own words
         words = {x.lower() for v in names.values() for x in _NAME_PARTS.findall(_LAYOUTS.sub("", v))} if tag not in _WHOLE else set()
-        aside = open_[-1][1] or tag in _ASIDE_TAGS or bool(words & _ASIDE_WORDS)
+        if (tag == "header" or "header" in words) and (words & _OF_ARTICLE or any(x[0] == "article" for x in open_)):
+            words -= {"header"}
+            left_out = False
+        else:
+            left_out = tag in _ASIDE_TAGS
+        aside = open_[-1][1] or left_out or bool(words & _ASIDE_WORDS)
         number += 1
         open_.append((tag, aside, (f"{open_[-1][2][0]}/{'.'.join([tag, *kinds])}", number if words & _DOUBTFUL_WORDS else 0)))
     if not open_[-1][1]:
@@ -156,14 +165,17 @@ def _around(blocks: list, path: str) -> str:
 
 def text_at(html: str | None, path: str | None) -> str:
     """The blocks of the article at ``path``, or at the page's own best path if it has none."""
-    blocks = _blocks(html or "")
+    blocks = _blocks(html or "", short=0)
     if not any(name == path for _, _, names in blocks for name, _ in names):
         own = container_scores(html)
         path = max(own, key=lambda name: (own[name], name)) if own else ""
-    if path:
+    if not path:
+        blocks = _blocks(html or "")
+    else:
         # Only what lies at the path itself, or in no doubtful element beside it, is sure to be of the article.
         holders = {number for _, _, names in blocks if any(name == path for name, _ in names) for _, number in names}
-        blocks = [block for block in blocks if all(not number or number in holders for _, number in block[2])]
+        remark = lambda name: name.startswith(f"{path}/") and "comment" in name.rpartition("/")[2].split(".")[1:]
+        blocks = [block for block in blocks if all(not number or number in holders and not remark(name) for name, number in block[2])]
         path = _around(blocks, path)
     return "\n".join(text for text, _, names in blocks if not path or any(name == path for name, _ in names))
 
