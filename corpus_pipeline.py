@@ -16,6 +16,9 @@ from wastelytics.session import run_dir
 # Texts less like every known language than this are no prose in any of them.
 LEAST_COSINE = 0.05
 
+# A short benchmark item that a larger share of the documents holds is an everyday phrase.
+COMMON_SHARE = 0.01
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep texts in a language of the corpus; texts without letters go, null ones too.
@@ -42,13 +45,20 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that hold ten consecutive words of an item of ``benchmark``.
+    """Drop documents that hold ten consecutive words of an item of ``benchmark``, or a complete shorter item.
 
-    Shorter items are too common as phrases to condemn a document.
+    Shorter items that are common phrases condemn no document: those that more than ten documents
+    and more than COMMON_SHARE of all hold.
     """
-    found = decontamination.find_passages(docs.select(F.struct("*").alias("row"), "text"), samples.table(spark, root, "benchmark"))
-    full = F.exists("passages", lambda p: p["end"] - p["start"] >= decontamination.WINDOW_WORDS)
-    return found.where(~full).select("row.*")
+    items = samples.table(spark, root, "benchmark").withColumn("item_id", F.md5("text"))
+    size = F.size(F.regexp_extract_all("text", F.lit(r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"), F.lit(0)))
+    short = items.where((size > 0) & (size < decontamination.WINDOW_WORDS)).distinct()
+    if not short.isEmpty():
+        held = decontamination.find_passages(docs.select("text"), short).select(F.explode(F.array_distinct("passages.item_id")).alias("item_id"))
+        common = held.groupBy("item_id").count().where(F.col("count") > max(10, COMMON_SHARE * docs.count()))
+        items = items.join(common, "item_id", "left_anti")
+    found = decontamination.find_passages(docs.select(F.struct("*").alias("row"), "text"), items)
+    return found.where(F.size("passages") == 0).select("row.*")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
