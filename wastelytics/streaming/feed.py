@@ -117,7 +117,7 @@ def _everything(spark: SparkSession, t: Tables, store: str, days: DataFrame) ->
     return storage.history_with_store(storage.rows_of_days(t.fill_history, days, "measured_at"), _current(kept))
 
 
-def _tick(spark: SparkSession, root: str, store: str, as_of, arrivals: DataFrame, tick: int) -> None:
+def _tick(spark: SparkSession, root: str, store: str, as_of, emptyings: bool, arrivals: DataFrame, tick: int) -> None:
     """All that one micro-batch changes. The tables are read anew, so new emptyings and containers count."""
     t = Tables(spark, root)
     checked, new = ingest.validate_readings(arrivals, t.containers, as_of).persist(), None
@@ -127,7 +127,7 @@ def _tick(spark: SparkSession, root: str, store: str, as_of, arrivals: DataFrame
         _put(checked.where(rejected), store, "quarantine", tick)
         kept = _part(spark, store, "readings", _KEPT).where(F.col("tick") < tick)
         new = _new_readings(checked.where(~rejected), t.fill_history, kept).persist()
-        _flagged(new, t.fill_history, kept, t.collections).withColumns({"month": F.date_format("measured_at", "yyyy-MM"), "tick": F.lit(tick)}).write.mode("overwrite").option(
+        _flagged(new, t.fill_history, kept, t.collections if emptyings else t.collections.limit(0)).withColumns({"month": F.date_format("measured_at", "yyyy-MM"), "tick": F.lit(tick)}).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic").partitionBy("month", "tick").parquet(os.path.join(store, "readings"))
     finally:
         checked.unpersist()
@@ -145,21 +145,35 @@ def _tick(spark: SparkSession, root: str, store: str, as_of, arrivals: DataFrame
         storage.refresh_rollups(_everything(spark, t, store, days), t.containers, t.collections, os.path.join(store, "rollups"), days)
 
 
-def start_live_feed(spark: SparkSession, source: str, root: str, store: str, as_of, every: str | None = None, max_files: int = 1):
+def start_live_feed(spark: SparkSession, source: str, root: str, store: str, as_of, every: str | None = None, max_files: int = 1, emptyings: bool = True):
     """Start the feed of reading files in ``source`` into ``store``, on top of the tables in ``root``.
 
     A later run with the same ``store`` goes on where the one before stopped. The query ends with the
     available input, or looks for more at each interval ``every``, such as ``10 minutes``, until
-    it is stopped. A reading without a time counts as measured at ``as_of``.
+    it is stopped. A reading without a time counts as measured at ``as_of``. Without ``emptyings``, jumps are
+    judged against the reading before only.
     """
     stream = spark.readStream.schema(SCHEMAS["incoming_readings"]).option("maxFilesPerTrigger", max_files).parquet(source)
     return (
-        stream.writeStream.foreachBatch(lambda arrivals, tick: _tick(spark, root, store, as_of, arrivals, tick))
+        stream.writeStream.foreachBatch(lambda arrivals, tick: _tick(spark, root, store, as_of, emptyings, arrivals, tick))
         .option("checkpointLocation", os.path.join(store, "_checkpoint"))
         .trigger(**({"processingTime": every} if every else {"availableNow": True})).start()
     )
 
 
+def notifications(spark: SparkSession, store: str) -> DataFrame:
+    """The threshold alerts written for kept readings."""
+    told = spark.read.parquet(os.path.join(store, "notifications")).drop("tick")
+    return told.join(kept_readings(spark, store).select("container_id", F.col("measured_at").alias("created_at")), ["container_id", "created_at"], "left_semi").select(*told.columns)
+
+
+def fed_containers(spark: SparkSession, store: str) -> DataFrame:
+    """The containers that the feed has readings of: latest fill, status, time and number of jumps."""
+    last = kept_readings(spark, store).groupBy("container_id").agg(
+        F.max_by("fill_rate", "measured_at").alias("fill_rate"), F.max("measured_at").alias("last_updated"), F.count_if("is_outlier").alias("jump_count"))
+    return last.select("container_id", "fill_rate", fill_status(F.col("fill_rate")).alias("status"), "last_updated", "jump_count")
+
+
 def container_state(spark: SparkSession, root: str, store: str) -> DataFrame:
     """Each container's fill, status and time after the last reading or emptying known to history and feed."""
     t = Tables(spark, root)

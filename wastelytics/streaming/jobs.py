@@ -1,5 +1,9 @@
-"""Streaming jobs. Each ``start_*`` returns the running query; ``run_*`` drives it to the end
-of the available input (``availableNow``) and returns the final result as a DataFrame."""
+"""Streams of stored readings, reports and badge grants into rollups and points.
+
+Each ``start_*`` returns the running query. It ends with the available input, or looks for more at
+each interval ``every``, such as ``10 minutes``, until it is stopped. Arriving readings are taken
+up by :mod:`wastelytics.streaming.feed`.
+"""
 
 from __future__ import annotations
 
@@ -8,10 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.exprs import fill_status
-from ..operators import engagement, ingest, storage
-from ..operators import timeseries as ts_ops
-from ..sources.schemas import READING, SCHEMAS
+from ..operators import engagement, storage
+from ..sources.schemas import SCHEMAS
 
 
 def _stream(spark: SparkSession, name: str, path: str, max_files: int | None = 1) -> DataFrame:
@@ -31,131 +33,7 @@ def _drain(query) -> None:
         raise query.exception()
 
 
-def start_ingest(
-    spark: SparkSession, source: str, history: DataFrame, containers: DataFrame, out: str, as_of, every: str | None = None
-):
-    """Continuous validate, deduplicate, flag and append of raw readings (unlimited lateness).
-
-    The query ends with the available input, or looks for more at each interval ``every``,
-    such as ``10 minutes``, until it is stopped.
-
-    Each micro-batch is deduplicated against the stored history and everything appended
-    so far; the append skips minutes already stored, so a replayed micro-batch appends
-    nothing. Rejected rows go to ``quarantine/batch=<id>`` (overwritten on replay).
-    """
-    store = os.path.join(out, "history")
-
-    def batch(df: DataFrame, batch_id: int) -> None:
-        validated = ingest.validate_readings(df, containers, as_of)
-        validated.where(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(
-            os.path.join(out, "quarantine", f"batch={batch_id}")
-        )
-        seen = storage.history_with_store(history, storage.read_history_store(spark, store))
-        kept = ingest.accept_readings(validated, seen)
-        storage.append_measurements(kept, store)
-
-    return (
-        _stream(spark, "incoming_readings", source).writeStream.foreachBatch(batch)
-        .option("checkpointLocation", os.path.join(out, "_checkpoints", "ingest"))
-        .trigger(**_trigger(every))
-        .start()
-    )
-
-
-def appended_readings(spark: SparkSession, history: DataFrame, out: str) -> DataFrame:
-    """The appended readings with jump flags recomputed over stored and appended rows.
-
-    Flags written at arrival time reflect what was known then; this view gives the flags
-    of the complete, time-ordered series, independent of arrival order.
-    """
-    store = storage.read_history_store(spark, os.path.join(out, "history"))
-    kept = store.select("container_id", "measured_at", "device_id", "fill_rate", "temperature", "battery_pct")
-    stored = history.join(kept.select("container_id").distinct(), "container_id", "left_semi").select(
-        "container_id", "measured_at", "fill_rate", F.lit(0).alias("_tie"), F.lit(False).alias("_new")
-    )
-    new = kept.select("container_id", "measured_at", "fill_rate", F.lit(1).alias("_tie"), F.lit(True).alias("_new"))
-    flags = ingest.previous_level(stored.unionByName(new)).where(F.col("_new")).select(
-        "container_id", "measured_at", ingest.is_jump(F.col("fill_rate"), F.col("previous_fill")).alias("is_outlier")
-    )
-    return kept.join(flags, ["container_id", "measured_at"]).select(*READING.fieldNames())
-
-
-def run_ingest(spark, source, history, containers, out, as_of) -> DataFrame:
-    _drain(start_ingest(spark, source, history, containers, out, as_of))
-    return appended_readings(spark, history, out)
-
-
-def start_alerts(spark: SparkSession, out: str, containers: DataFrame, every: str | None = None):
-    """Threshold alerts for every appended reading, appended exactly once to ``notifications/``.
-
-    ``every`` works as in :func:`start_ingest`.
-    """
-    appended = spark.readStream.schema(_store_schema()).parquet(
-        os.path.join(out, "history")
-    )
-    dims = containers.select(F.col("key_container").alias("container_id"), "fill_threshold_pct")
-    alerts = appended.join(dims, "container_id").where(F.col("fill_rate") > F.col("fill_threshold_pct")).select(
-        "container_id",
-        F.col("measured_at").alias("created_at"),
-        F.lit(None).cast("long").alias("user_id"),
-        F.lit(ingest.ALERT_TITLE).alias("title"),
-        ingest.alert_content(F.col("container_id"), F.col("fill_rate"), F.col("fill_threshold_pct")).alias("content"),
-    )
-    return (
-        alerts.writeStream.format("parquet")
-        .option("path", os.path.join(out, "notifications"))
-        .option("checkpointLocation", os.path.join(out, "_checkpoints", "alerts"))
-        .trigger(**_trigger(every))
-        .start()
-    )
-
-
-def _store_schema():
-    from pyspark.sql import types as T
-
-    return T.StructType([*READING.fields, T.StructField("month", T.StringType())])
-
-
-def start_container_state(spark: SparkSession, out: str):
-    """Per-container latest level and jump count over the appended stream (checkpointed state)."""
-    appended = spark.readStream.schema(_store_schema()).parquet(os.path.join(out, "history"))
-    state = appended.groupBy("container_id").agg(
-        F.max_by(F.struct("fill_rate", "measured_at"), "measured_at").alias("_last"),
-        F.sum(F.col("is_outlier").cast("long")).alias("jump_count"),
-    )
-
-    def publish(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(os.path.join(out, "container_state"))
-
-    return (
-        state.writeStream.outputMode("complete").foreachBatch(publish)
-        .option("checkpointLocation", os.path.join(out, "_checkpoints", "state"))
-        .trigger(availableNow=True)
-        .start()
-    )
-
-
-def container_state_result(spark: SparkSession, out: str, history: DataFrame) -> DataFrame:
-    """The streamed per-container level, with jump counts of the complete series.
-
-    The latest level is order-independent (``max_by`` on the reading time) and comes from
-    the checkpointed state. Jump flags written at arrival depend on arrival order, so the
-    count uses the flags recomputed over stored and appended rows.
-    """
-    s = spark.read.parquet(os.path.join(out, "container_state"))
-    jumps = appended_readings(spark, history, out).groupBy("container_id").agg(
-        F.count_if(F.col("is_outlier")).alias("_jumps")
-    )
-    return s.join(jumps, "container_id", "left").select(
-        "container_id",
-        F.col("_last.fill_rate").alias("fill_rate"),
-        fill_status(F.col("_last.fill_rate")).alias("status"),
-        F.col("_last.measured_at").alias("last_updated"),
-        F.coalesce(F.col("_jumps"), F.lit(0)).alias("jump_count"),
-    )
-
-
-def start_rollups(spark: SparkSession, source: str, containers: DataFrame, collections: DataFrame, out: str):
+def start_rollups(spark: SparkSession, source: str, containers: DataFrame, collections: DataFrame, out: str, every: str | None = None):
     """Hourly rollups kept current from a stream of stored readings.
 
     Each micro-batch is appended to a day-partitioned reading store; then every touched
@@ -180,7 +58,7 @@ def start_rollups(spark: SparkSession, source: str, containers: DataFrame, colle
     return (
         _stream(spark, "fill_history", source).writeStream.foreachBatch(batch)
         .option("checkpointLocation", os.path.join(out, "_checkpoints", "rollups"))
-        .trigger(availableNow=True)
+        .trigger(**_trigger(every))
         .start()
     )
 
@@ -190,7 +68,7 @@ def rollups_result(spark: SparkSession, out: str) -> DataFrame:
     return h.select("container_id", "hour_bucket", "zone_id", "avg_fill_rate", "min_fill_rate", "max_fill_rate", "measurement_count")
 
 
-def start_points(spark: SparkSession, reports_src: str, grants_src: str, badges: DataFrame, out: str):
+def start_points(spark: SparkSession, reports_src: str, grants_src: str, badges: DataFrame, out: str, every: str | None = None):
     """Points ledger and badge notifications from two streams and the static badge list."""
     reports = _stream(spark, "signalements", reports_src)
     grants = _stream(spark, "user_badges", grants_src)
@@ -212,11 +90,11 @@ def start_points(spark: SparkSession, reports_src: str, grants_src: str, badges:
     )
     q1 = (
         ledger.writeStream.format("parquet").option("path", os.path.join(out, "user_points"))
-        .option("checkpointLocation", os.path.join(out, "_checkpoints", "points")).trigger(availableNow=True).start()
+        .option("checkpointLocation", os.path.join(out, "_checkpoints", "points")).trigger(**_trigger(every)).start()
     )
     q2 = (
         notes.writeStream.format("parquet").option("path", os.path.join(out, "notifications"))
-        .option("checkpointLocation", os.path.join(out, "_checkpoints", "badge_notes")).trigger(availableNow=True).start()
+        .option("checkpointLocation", os.path.join(out, "_checkpoints", "badge_notes")).trigger(**_trigger(every)).start()
     )
     return q1, q2
 
