@@ -140,41 +140,6 @@ def users_with_role(users: DataFrame, user_role: DataFrame, role_key: int) -> Da
     )
 
 
-def visible_rows(rows: DataFrame, kind: str, viewers: DataFrame, user_role: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Per-viewer visibility of ``users``, ``signalements`` or ``notifications``.
-
-    users: all for roles 3-4, own row for 1-2. signalements: all for roles 2-4, else own.
-    notifications: own and broadcast (NULL user), all for role 4. A data filter, not a
-    security boundary. ``viewers`` has ``viewer_id``.
-
-    Rows every full-access viewer sees are emitted once with ``scope = 'all'`` and a NULL
-    ``viewer_id``, and broadcast notifications once with ``scope = 'broadcast'``, instead
-    of one copy per viewer. Returns ``(extract, access)``; ``access`` lists each viewer's
-    scope (``all`` or ``own``).
-    """
-    flags = user_role.groupBy(F.col("user_key").alias("viewer_id")).agg(
-        F.max("role_key").alias("_top"), F.bool_or(F.col("role_key") >= 2).alias("_staff")
-    )
-    v = viewers.join(flags, "viewer_id", "left").fillna({"_top": 1, "_staff": False})
-    owner = {"users": "key_user", "signalements": "user_id", "notifications": "user_id"}[kind]
-    if kind == "users":
-        all_rows = F.col("_top") >= 3
-    elif kind == "signalements":
-        all_rows = F.col("_staff")
-    else:
-        all_rows = F.col("_top") >= 4
-    access = v.select("viewer_id", F.when(all_rows, F.lit("all")).otherwise(F.lit("own")).alias("scope"))
-    narrow = access.where(F.col("scope") == "own").select("viewer_id")
-    own = rows.join(narrow, rows[owner] == narrow["viewer_id"]).withColumn("scope", F.lit("own"))
-    parts = [own, rows.withColumn("viewer_id", F.lit(None).cast("long")).withColumn("scope", F.lit("all"))]
-    if kind == "notifications":
-        parts.append(rows.where(F.col(owner).isNull()).withColumn("viewer_id", F.lit(None).cast("long")).withColumn("scope", F.lit("broadcast")))
-    out = parts[0].select("viewer_id", "scope", *rows.columns)
-    for p in parts[1:]:
-        out = out.unionByName(p.select("viewer_id", "scope", *rows.columns))
-    return out, access
-
-
 def _zones_for(points: DataFrame, zones: DataFrame) -> DataFrame:
     from .geo import assign_zones
 
