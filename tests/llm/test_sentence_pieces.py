@@ -1,7 +1,9 @@
+import os
 import random
 import struct
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from wastelytics.llm import sentence_pieces as sp
@@ -49,7 +51,7 @@ def test_search_keeps_a_bounded_window():
     text = "internationalisation" * 2000
     steps = sp.viterbi(text, pieces)
     first = next(steps)
-    assert text.startswith(first) and len(steps.gi_frame.f_locals["back"]) < 20 * pieces.longest
+    assert text.startswith(first) and len(steps.gi_frame.f_locals["last"]) < 20 * pieces.longest
     assert first + "".join(steps) == text
 
 
@@ -68,3 +70,15 @@ def test_words_apart_give_the_ids_of_whole_texts(odd_docs):
     texts = [r["text"] or "" for r in odd_docs.collect()] + ["It's 3.5 m² at.\nHe_x  (ab)--c 漢字🙂!! ", "x" * 100 + "1" * 100]
     for text in texts:
         assert sp.encode(text, pieces) == sp._ids(pieces.model.normalize(text), pieces)
+
+
+def test_ids_of_a_merged_model_equal_the_library(odd_docs):
+    """Whole sample documents, and random texts (made up here) full of equal letters and pairs."""
+    pieces = sp.load_pieces(sp.default_model())
+    assert pieces.by_merges
+    random.seed(11)
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "documents.parquet")
+    texts = [text or "" for text in pq.read_table(folder, columns=["text"])["text"].to_pylist()] + [r["text"] or "" for r in odd_docs.collect()]
+    texts += ["".join(random.choice(letters) for _ in range(size)) for letters in ("a", "ab", "aeinrst ", "=-_ 01", "é漢🙂 x") for size in (1, 2, 3, 9, 60, 3000)]
+    for text in texts:
+        assert sp.encode(text, pieces) == pieces.model.encode(text)

@@ -1,8 +1,12 @@
 """SentencePiece encoding by a streaming Viterbi search, and decoding.
 
-The search keeps only as many positions as the longest piece has characters. As soon as the
-best paths to all of them agree on a boundary, the pieces before it are final and are given
-out, so a text of any length needs the same memory.
+The search finds the last piece of every prefix of a text, and keeps only as many positions as
+the longest piece has characters. As soon as the paths from all of them agree on a boundary, the
+pieces before it are final and are given out, so a text of any length needs the same memory.
+
+Unigram models choose the last piece by likelihood. Models built by merges have no likelihoods.
+There, a row of pieces is what the merges give if that holds for each two neighbours alone, so
+the last piece is the one that stands beside the piece before it.
 """
 
 from __future__ import annotations
@@ -10,7 +14,7 @@ from __future__ import annotations
 import math
 import os
 from array import array
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cache
 
@@ -27,7 +31,7 @@ from .text import by_block
 
 SPACE = "▁"
 _UNKNOWN_PENALTY = 10.0  # how much worse than the worst piece a character without a piece is
-_REMEMBERED_WORDS = 600_000
+_REMEMBERED = 600_000  # words, and pairs of pieces
 _DECODED_ROWS = 100  # at a time
 # Letters, or other characters, with the spaces before them.
 _WORD = regex.compile(rf"{SPACE}*(?:\p{{L}}+|[^\p{{L}}{SPACE}]+)|{SPACE}+")
@@ -37,23 +41,24 @@ _WORD = regex.compile(rf"{SPACE}*(?:\p{{L}}+|[^\p{{L}}{SPACE}]+)|{SPACE}+")
 class Pieces:
     """A model's pieces.
 
-    ``scores`` holds score and id of each piece; ``starts`` also knows everything that a piece
-    starts with, at a score that never wins. ``bytes_`` are the ids of its byte pieces.
+    ``scores`` holds score and id of each piece. ``by_merges`` says that the scores are the order
+    of merges, not log probabilities. ``bytes_`` are the ids of its byte pieces.
     ``written`` is what each id stands for in a text; null if that depends on its neighbours.
     """
 
     model: sentencepiece.SentencePieceProcessor
     scores: dict[str, tuple[float, int]]
-    starts: dict[str, float]
+    by_merges: bool
     bytes_: list[int]
     longest: int
     unknown: float
     words_apart: bool
     written: pa.Array
     remembered: _Words = field(init=False)
+    neighbours: _Neighbours = field(init=False)
 
     def __post_init__(self):
-        self.remembered = _Words(self)
+        self.remembered, self.neighbours = _Words(self), _Neighbours(self)
 
 
 class _Words(dict):
@@ -64,102 +69,109 @@ class _Words(dict):
         self.pieces = pieces
 
     def __missing__(self, word: str) -> bytes:
-        short = len(word) <= 2 * self.pieces.longest
-        ids = array("i", _ids(word, self.pieces, _short_path if short else viterbi)).tobytes()
-        if len(self) >= _REMEMBERED_WORDS:
+        ids = array("i", _ids(word, self.pieces)).tobytes()
+        if len(self) >= _REMEMBERED:
             self.clear()
-        if short:
+        if len(word) <= 2 * self.pieces.longest:
             self[word] = ids
         return ids
 
 
+class _Neighbours(dict):
+    """Whether the merges leave two pieces as they are when one follows the other."""
+
+    def __init__(self, pieces: Pieces):
+        super().__init__()
+        self.pieces = pieces
+
+    def __missing__(self, pair: tuple[str, str]) -> bool:
+        if len(self) >= _REMEMBERED:
+            self.clear()
+        self[pair] = found = merged("".join(pair), self.pieces) == [piece for piece in pair if piece]
+        return found
+
+
 @cache
 def load_pieces(path: str) -> Pieces:
     """The pieces of a SentencePiece model file.
 
-    Unigram models hold log probabilities. Models built by merges hold the negative rank of each
-    piece instead; then a piece counts as likely as one over its rank.
+    Unigram models hold log probabilities, models built by merges the negative rank of each piece.
     """
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     plain = [i for i in range(model.vocab_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
     scores = {model.id_to_piece(i): (model.get_score(i), i) for i in plain}
-    if len(plain) > 1 and all(score <= 0 and score == int(score) for score, _ in scores.values()):
-        scores = {piece: (-math.log(2 - score), i) for piece, (score, i) in scores.items()}
+    by_merges = len(plain) > 1 and all(score <= 0 and score == int(score) for score, _ in scores.values())
     bytes_ = [i for i in range(model.vocab_size()) if model.is_byte(i)]
     apart = all(len(_WORD.findall(piece)) == 1 for piece in scores)
     unknown = min((s for s, _ in scores.values()), default=0.0) - _UNKNOWN_PENALTY
-    starts = {piece[:n]: -math.inf for piece in scores for n in range(1, len(piece))} | {piece: score for piece, (score, _) in scores.items()}
     written: list[bytes | None] = [None] * model.vocab_size()
     for piece, (_, i) in scores.items():
         written[i] = piece.replace(SPACE, " ").encode()
     for i in bytes_:
         written[i] = bytes([int(model.id_to_piece(i)[3:5], 16)])  # <0x41>
-    return Pieces(model, scores, starts, bytes_, max(map(len, scores), default=1), unknown, apart, pa.array(written, pa.binary()))
+    return Pieces(model, scores, by_merges, bytes_, max(map(len, scores), default=1), unknown, apart, pa.array(written, pa.binary()))
+
+
+def merged(text: str, pieces: Pieces) -> list[str]:
+    """The pieces of a short text by merging: the best-ranked pair first, the leftmost of equals."""
+    parts, scores = list(text), pieces.scores
+    while True:
+        pairs = [(-scores[pair][0], at) for at, pair in enumerate(map(str.__add__, parts, parts[1:])) if pair in scores]
+        if not pairs:
+            return parts
+        at = min(pairs)[1]
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
 
 def viterbi(text: str, pieces: Pieces) -> Iterator[str]:
-    """The pieces of the best segmentation; ties go to the longer last piece.
+    """The pieces of a normalised text; equally likely paths go to the longer last piece.
 
-    A character that no piece covers is a piece of its own. From any position only the next
-    ``longest`` ones can be reached, so only the paths to those survive.
+    A character that no piece covers is a piece of its own. A piece ends at most ``longest``
+    positions after its start, so only the paths to that many positions survive.
     """
-    starts, size, worst, check = pieces.starts, len(text), pieces.unknown, 2 * pieces.longest
-    best, back, done = {0: 0.0}, {}, 0
-    for start in range(size):
-        sofar = best.pop(start)
-        if text[start] not in pieces.scores and (start + 1 not in best or sofar + worst > best[start + 1]):
-            best[start + 1], back[start + 1] = sofar + worst, start
-        end = start + 1
-        while end <= size:
-            score = starts.get(text[start:end])
-            if score is None:
-                break
-            if score + sofar > best.get(end, -1e300):
-                best[end], back[end] = score + sofar, start
-            end += 1
-        if start - done >= check:
+    scores, neighbours, longest, by_merges = pieces.scores, pieces.neighbours, pieces.longest, pieces.by_merges
+    best, last, done = {0: 0.0}, {0: ""}, 0  # score and last piece of each prefix, by its length
+    for end in range(1, len(text) + 1):
+        starts = range(end - longest if end > longest else 0, end)
+        if by_merges:
+            for start in reversed(starts):  # exactly one piece fits, mostly a short one
+                piece = text[start:end]
+                if (piece in scores or start == end - 1) and neighbours[last[start], piece]:
+                    last[end] = piece
+                    break
+        else:
+            for start in starts:
+                piece = text[start:end]
+                if piece in scores or start == end - 1:
+                    score = best[start] + (scores[piece][0] if piece in scores else pieces.unknown)
+                    if score > best.get(end, -math.inf):
+                        best[end], last[end] = score, piece
+        if end - done >= 3 * longest:
             # Walk all surviving paths back until they meet.
-            alive = set(best)
+            alive = set(range(end - longest + 1, end + 1))
             while len(alive) > 1:
-                last = max(alive)
-                alive.remove(last)
-                alive.add(back[last])
+                at = max(alive)
+                alive.remove(at)
+                alive.add(at - len(last[at]))
             common = alive.pop()
-            if common <= start:
-                yield from _path(text, back, done, common)
-                back = {at: before for at, before in back.items() if at > common}
-                done = common
-    yield from _path(text, back, done, size)
-
-
-def _short_path(text: str, pieces: Pieces) -> list[str]:
-    """The same pieces as from ``viterbi``, for a text within one window."""
-    score_of, size = pieces.starts.get, len(text)
-    best, back = [0.0] + [-1e300] * size, [0] * (size + 1)
-    for start, sofar in enumerate(best):
-        if start < size and text[start] not in pieces.scores and sofar + pieces.unknown > best[start + 1]:
-            best[start + 1], back[start + 1] = sofar + pieces.unknown, start
-        for end in range(start + 1, size + 1):
-            score = score_of(text[start:end])
-            if score is None:
-                break
-            if score + sofar > best[end]:
-                best[end], back[end] = score + sofar, start
-    return _path(text, back, 0, size)
-
-
-def _path(text: str, back: dict[int, int] | list[int], start: int, end: int) -> list[str]:
+            yield from _path(last, done, common)
+            kept = range(min(common, end - longest + 1), end + 1)
+            best, last, done = {at: best.get(at) for at in kept}, {at: last[at] for at in kept}, common
+    yield from _path(last, done, len(text))
+
+
+def _path(last: dict[int, str], start: int, end: int) -> list[str]:
     out = []
     while end > start:
-        out.append(text[back[end] : end])
-        end = back[end]
+        out.append(last[end])
+        end -= len(last[end])
     return out[::-1]
 
 
-def _ids(text: str, pieces: Pieces, search: Callable[[str, Pieces], Iterable[str]] = viterbi) -> list[int]:
+def _ids(text: str, pieces: Pieces) -> list[int]:
     """Ids of a normalised text; runs of unknown characters are bytes, or one unknown id."""
     out, unknown = [], pieces.model.unk_id()
-    for piece in search(text, pieces):
+    for piece in viterbi(text, pieces):
         if piece in pieces.scores:
             out.append(pieces.scores[piece][1])
         elif pieces.bytes_:
