@@ -32,7 +32,8 @@ def overflow_readings(history: DataFrame, containers: DataFrame) -> DataFrame:
     return readings.join(dims, "container_id").where(F.col("fill_rate") > F.col("fill_threshold_pct"))
 
 
-def _variation(cur: F.Column, prev: F.Column) -> F.Column:
+def variation(cur: F.Column, prev: F.Column) -> F.Column:
+    """The change from ``prev`` to ``cur`` in percent with one decimal; 0 if there was nothing before."""
     ratio = F.try_divide((cur - prev).cast("decimal(38,6)") * 100, prev.cast("decimal(38,6)"))
     return F.when(prev == 0, F.lit(0.0)).otherwise(F.round(ratio, 1).cast("double"))
 
@@ -89,7 +90,7 @@ def dashboard_kpis(
             F.lit(k).alias("kpi"),
             c.cast("double").alias("value"),
             p.cast("double").alias("previous_value"),
-            (F.lit(0.0) if k == "active_containers" else _variation(c, p)).alias("variation_pct"),
+            (F.lit(0.0) if k == "active_containers" else variation(c, p)).alias("variation_pct"),
         )
         for k, c, p in rows
     ]

@@ -140,20 +140,38 @@ def route_performance(routes: DataFrame, collections: DataFrame, steps: DataFram
 
 
 def costs_roi(
-    routes: DataFrame, start: str, end: str, cost_per_km=1.20, savings_rate=0.20, co2_per_km=0.27
+    routes: DataFrame, start: str, end: str, cost_per_km=1.20, savings_rate=0.20, co2_per_km=0.27, by=()
 ) -> DataFrame:
-    """Monthly cost, savings and CO2 of finished routes, in exact decimals."""
+    """Monthly cost, savings and CO2 of finished routes, in exact decimals; for each value of ``by``, if given."""
     from ..functions.exprs import dec
 
     r = _routes_in(routes, start, end).where(F.col("status") == "terminee")
-    per = r.groupBy(F.date_format("scheduled_at", "yyyy-MM").alias("month")).agg(
+    per = r.groupBy(*by, F.date_format("scheduled_at", "yyyy-MM").alias("month")).agg(
         (F.coalesce(F.sum("distance_m"), F.lit(0)) / 1000).alias("_km")
     )
     km = F.col("_km")
     return per.select(
+        *by,
         "month",
         km.cast("double").alias("distance_km"),
         F.round(km * dec(cost_per_km), 2).cast("double").alias("total_cost"),
         F.round(km * dec(savings_rate) * dec(cost_per_km), 2).cast("double").alias("estimated_savings"),
         F.round(km * dec(savings_rate) * dec(co2_per_km), 1).cast("double").alias("co2_saved_kg"),
     )
+
+
+def collection_efficiency(routes: DataFrame, steps: DataFrame, collections: DataFrame) -> DataFrame:
+    """Per route: litres collected per kilometre, and the share of its stops that were collected.
+
+    Litres are those of the route's collections. A ratio is NULL without a distance above 0, or without stops.
+    """
+    litres = collections.groupBy("route_id").agg(F.sum("volume_collected_l").alias("_litres"))
+    stops = steps.groupBy("route_id").agg(F.count("*").alias("_stops"), F.count_if("collected").alias("_done"))
+    found = routes.select(F.col("key_route").alias("route_id"), (F.col("distance_m").cast("double") / 1000).alias("distance_km")).join(
+        litres, "route_id", "left").join(stops, "route_id", "left").select(
+        "route_id", "distance_km", F.coalesce("_litres", F.lit(0)).cast("double").alias("volume_collected_l"),
+        F.coalesce("_stops", F.lit(0)).alias("stops"), F.coalesce("_done", F.lit(0)).alias("stops_collected"))
+    per_km = F.when(F.col("distance_km") > 0, F.col("volume_collected_l") / F.col("distance_km"))
+    return found.select(
+        "route_id", "distance_km", "volume_collected_l", per_km.alias("litres_per_km"), "stops", "stops_collected",
+        F.when(F.col("stops") > 0, 100 * F.col("stops_collected") / F.col("stops")).alias("collected_pct"))
