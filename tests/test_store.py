@@ -1,6 +1,7 @@
 """Lasting stores: ingest ticks that go on, interrupted refreshes, imports and zone changes."""
 
 import datetime as dt
+import glob
 import os
 
 import pytest
@@ -73,3 +74,26 @@ def test_page_size_out_of_range_is_an_error(spark, sf0001):
 
     with pytest.raises(ValueError):
         container_page(spark, sf0001, per_page=500)
+
+
+def test_archived_months_leave_the_live_store(spark, sf0001, scratch):
+    history, store = Tables(spark, sf0001).fill_history, os.path.join(scratch, "readings")
+    late = history.where("measured_at < '2026-03-02'")
+    storage.add_readings(history.exceptAll(late).repartition(6), store)
+    storage.archive_months(spark, store, dt.date(2026, 4, 30))  # April isn't over
+    where = lambda: {(r["month"].month, r["archived"]) for r in storage.read_months(spark, store).select("month", "archived").distinct().collect()}
+    assert where() == {(3, True), (4, False)}
+    archive = storage.read_months(spark, store, "archived").first()
+    assert len(glob.glob(os.path.join(store, f"refresh={archive['refresh']}", "month=*", "*.parquet"))) == 1
+    # A run that breaks off leaves files that no manifest names.
+    version = storage.latest_version(spark, store)
+    storage.read_months(spark, store, "archived").limit(9).write.parquet(os.path.join(store, f"refresh={version + 1}", "month=2026-03-01"))
+    storage.archive_months(spark, store, dt.date(2026, 4, 1))
+    assert storage.latest_version(spark, store) == version
+    # Late readings of an archived month are live until the next run.
+    storage.add_readings(late, store)
+    assert where() == {(3, True), (3, False), (4, False)}
+    storage.archive_months(spark, store, dt.date(2026, 4, 1))
+    assert where() == {(3, True), (4, False)}
+    kept = storage.read_months(spark, store).select(*history.columns)
+    assert kept.exceptAll(history).count() == history.exceptAll(kept).count() == 0

@@ -7,7 +7,9 @@ Parquet has no MERGE, so:
 * rollups are written per refresh (``refresh=N/day_bucket=D``), touched days only, and a
   small versioned manifest (one row per day) names the refresh holding each day's current
   rows. Publishing the manifest is the commit: readers never see a half-written refresh,
-  a rerun changes nothing, and a day whose new result is empty loses its old rows.
+  a rerun changes nothing, and a day whose new result is empty loses its old rows;
+* a history that is archived by month has such a manifest too. It names the live and the
+  archived folders, so a month leaves the live store the moment its archived copy is published.
 """
 
 from __future__ import annotations
@@ -20,10 +22,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.exprs import minute_of
-from ..sources.schemas import READING
+from ..sources.schemas import READING, SCHEMAS
 from . import timeseries
 
 MONTH = "month"
+ROWS_PER_ARCHIVE_FILE = 20_000_000
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -183,6 +186,59 @@ def refresh_rollups(
     return out
 
 
+def add_readings(history: DataFrame, path: str) -> None:
+    """Add readings, in the stored history shape, to the live part of the store at ``path``, by month."""
+    month = F.trunc("measured_at", "month").alias(MONTH)
+    _publish_months(history.select(*SCHEMAS["fill_history"].fieldNames(), month), path, archived=False)
+
+
+def _publish_months(rows: DataFrame, path: str, archived: bool, replaced: DataFrame | None = None) -> None:
+    """Write ``rows`` below a new number, and list its months instead of the ``replaced`` ones."""
+    spark, n, old = rows.sparkSession, _next_number(rows.sparkSession, path), latest_version(rows.sparkSession, path)
+    folder = os.path.join(path, f"refresh={n}")
+    rows.write.partitionBy(MONTH).option("compression", "zstd" if archived else "snappy").parquet(folder)
+    names = [(name.removeprefix(f"{MONTH}="), n, archived) for name in _list_dirs(spark, folder) if name.startswith(f"{MONTH}=")]
+    listed = spark.createDataFrame(names, "month string, refresh int, archived boolean").withColumn(MONTH, F.col(MONTH).cast("date"))
+    if old is not None:
+        before = _manifest(spark, path, old)
+        listed = listed.unionByName(before if replaced is None else before.join(replaced, [MONTH, "refresh"], "left_anti"))
+    listed.coalesce(1).write.parquet(os.path.join(path, "_manifest", f"version={n}"))
+
+
+def read_months(spark: SparkSession, path: str, where: str = "true") -> DataFrame:
+    """All readings of the store, live and archived, with ``month``, ``refresh`` and ``archived``.
+
+    ``where`` is a condition on these three; only folders that meet it are read.
+    """
+    version = latest_version(spark, path)
+    columns = [T.StructField("refresh", T.IntegerType()), T.StructField(MONTH, T.DateType())]
+    schema = T.StructType([*SCHEMAS["fill_history"].fields, *columns])
+    if version is None:
+        return spark.createDataFrame([], schema).withColumn("archived", F.lit(False))
+    listed = _manifest(spark, path, version).where(where)
+    folders = [os.path.join(path, f"refresh={r['refresh']}", f"{MONTH}={r[MONTH]}") for r in listed.collect()]  # one a month and load
+    rows = spark.read.schema(schema).option("basePath", path).parquet(*folders) if folders else spark.createDataFrame([], schema)
+    return rows.join(F.broadcast(listed), [MONTH, "refresh"])
+
+
+def archive_months(spark: SparkSession, path: str, before) -> None:
+    """Move the live months that end at or before the date ``before`` to the archive.
+
+    A month's files are merged into few, sorted by container and time. The new manifest is what moves
+    it: a run that breaks off earlier changes nothing, and one without anything to move writes nothing.
+    The folders that the manifest no longer names stay on disk, for whoever looks after the store to remove.
+    """
+    due = f"not archived and add_months(month, 1) <= date '{before}'"
+    rows = read_months(spark, path, due)
+    sizes = rows.groupBy(MONTH, "refresh").count().persist()
+    most = sizes.groupBy(MONTH).agg(F.sum("count").alias("n")).agg(F.max("n")).first()[0]
+    if most:
+        files = F.pmod(F.xxhash64("container_id", F.to_date("measured_at")), F.lit(-(-most // ROWS_PER_ARCHIVE_FILE)))
+        merged = rows.drop("refresh", "archived").repartition(MONTH, files).sortWithinPartitions(MONTH, "container_id", "measured_at")
+        _publish_months(merged, path, archived=True, replaced=sizes.select(MONTH, "refresh"))
+    sizes.unpersist()
+
+
 def write_feature_store(features: DataFrame, path: str) -> int:
     """Write the feature table as Parquet and return its row count, counted with
     ``observe`` during the write. An empty table is an error."""

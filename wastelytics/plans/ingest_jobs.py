@@ -121,3 +121,20 @@ def refresh_rollups(spark: SparkSession, root: str) -> DataFrame:
         "container_id", "day_bucket", "zone_id", "avg_fill_rate", "min_fill_rate", "max_fill_rate",
         "measurement_count", "overflow_count", "collection_count", "hour_buckets",
     )
+
+
+def archive_history(spark: SparkSession, root: str, as_of: str = "2027-04-01", store: str | None = None) -> DataFrame:
+    """Move readings of months that ended twelve months before ``as_of`` from the live store to the archive.
+
+    Returns each month with where it lies and what it holds. Without a ``store`` that earlier runs
+    filled, a fresh one takes the loaded history first.
+    """
+    t = tables(spark, root)
+    if store is None:
+        store = os.path.join(output_dir(spark, "archive_history"), "readings")
+        storage.add_readings(t.fill_history, store)
+    year_ago = spark.range(1).select(F.add_months(F.lit(as_of).cast("date"), -12)).first()[0]
+    storage.archive_months(spark, store, year_ago)
+    return storage.read_months(spark, store).groupBy("month", "archived").agg(
+        F.count("*").alias("readings"), F.countDistinct("container_id").alias("containers"),
+        F.min("measured_at").alias("first_measured_at"), F.max("measured_at").alias("last_measured_at"))
