@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from wastelytics.functions import sequence
 from wastelytics.operators import explore, forecast, geo
 from wastelytics.operators import models as ml
 from wastelytics.plans import models as jobs
@@ -95,3 +96,46 @@ def test_later_readings_change_no_forecast(spark, sf001):
         history, t.containers, geo.unrounded_density(t.zones, t.containers), forecast.Shifts(1, 24, 168), on)[0].where(F.col("as_of") <= F.lit(dates[1])).collect()}
     whole = features(t.fill_history, dates)
     assert whole and features(altered, dates) == whole == features(t.fill_history, dates[:2])
+
+
+def _counted(spark, df, column):
+    """``df`` and a count of how often a row of it was computed."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def touch(value):
+        seen.add(1)
+        return value
+
+    return df.withColumn(column, F.udf(touch, df.schema[column].dataType)(column)), seen
+
+
+def test_median_computes_its_input_once(spark):
+    df, seen = _counted(spark, spark.range(500).select((F.col("id") % 3).alias("k"), (F.col("id") * 7 % 101).cast("double").alias("v")), "k")
+    assert forecast.exact_median_by(df, "k", "v", F.floor(F.col("v") / 10).cast("long")).count() == 3
+    assert seen.value == 500
+
+
+def _features(spark, rows):
+    minutes = F.floor(F.col("id") / 7)
+    return spark.range(rows).select((F.col("id") % 7).alias("container_id"), F.expr("timestamp_ntz'2026-03-01 00:00:00'").alias("t"), minutes.alias("m")).select(
+        "container_id", (F.col("t") + F.make_dt_interval(mins=F.col("m").cast("int"))).alias("measured_at"))
+
+
+def test_temporal_split_computes_its_input_once(spark):
+    df, seen = _counted(spark, _features(spark, 300), "container_id")
+    assert forecast.temporal_split(df).where("split = 'train'").count() == 255
+    assert seen.value == 300
+
+
+def test_parts_in_time_equal_the_numbered_split(spark):
+    for rows in (0, 1, 2, 13, 300, 301):
+        df = _features(spark, rows)
+        numbered = forecast.temporal_split(df).collect()
+        train, test = forecast.parts_in_time(df)
+        for part, name in ((train, "train"), (test, "test")):
+            assert sorted(map(tuple, part.collect())) == sorted((r.container_id, r.measured_at) for r in numbered if r.split == name)
+
+
+def test_row_index_carries_the_previous_value_over_buckets(spark):
+    rows = sequence.with_row_index(spark.range(40).select((F.col("id") % 2).alias("k"), "id"), "k", ["id"], F.floor(F.col("id") / 9), previous={"before": "id"})
+    assert all(r.before == (r.id - 2 if r.id > 1 else None) and r._idx == r.id // 2 for r in rows.collect())
