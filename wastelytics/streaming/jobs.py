@@ -33,12 +33,12 @@ def _drain(query) -> None:
         raise query.exception()
 
 
-def start_rollups(spark: SparkSession, source: str, containers: DataFrame, collections: DataFrame, out: str, every: str | None = None):
+def start_rollups(spark: SparkSession, source: str, containers: DataFrame, collections: DataFrame, out: str, every: str | None = None, max_files: int = 1):
     """Hourly rollups kept current from a stream of stored readings.
 
     Each micro-batch is appended to a day-partitioned reading store; then every touched
     day is recomputed from the store and published as a new rollup version, so a late
-    reading repairs its own bucket and nothing else.
+    reading repairs its own bucket and nothing else. A micro-batch takes up to ``max_files`` files.
     """
     readings = os.path.join(out, "readings")
 
@@ -56,7 +56,7 @@ def start_rollups(spark: SparkSession, source: str, containers: DataFrame, colle
         )
 
     return (
-        _stream(spark, "fill_history", source).writeStream.foreachBatch(batch)
+        _stream(spark, "fill_history", source, max_files).writeStream.foreachBatch(batch)
         .option("checkpointLocation", os.path.join(out, "_checkpoints", "rollups"))
         .trigger(**_trigger(every))
         .start()
