@@ -112,3 +112,16 @@ def test_late_readings_and_emptyings_change_jump_flags(spark, scratch):
     assert tuple(feed.device_batteries(spark, root, f"{scratch}/store").first())[:2] == (1, D(48))
     days = [tuple(r)[1:] for r in feed.account(spark, root, f"{scratch}/store").collect()]
     assert days == [(6, 0, 5, 1, 1, 6)]
+
+
+def test_a_small_batch_takes_few_partitions(spark, sf0001, scratch, monkeypatch):
+    parts, flagged = [], feed._flagged
+    monkeypatch.setattr(feed, "_flagged", lambda new, *a: parts.append(new.rdd.getNumPartitions()) or flagged(new, *a))
+    shuffled = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        land(Tables(spark, sf0001).incoming_readings, f"{scratch}/in", [])
+        run(spark, f"{scratch}/in", sf0001, f"{scratch}/store")
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", shuffled)
+    assert parts == [spark.sparkContext.defaultParallelism]

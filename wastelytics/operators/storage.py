@@ -162,7 +162,7 @@ def refresh_rollups(
     rows = history
     touched = None
     if days is not None:
-        touched = days.select("day_bucket").distinct().persist()
+        touched = days.select("day_bucket").distinct().coalesce(1).persist()  # a row per day, read several times
         rows = rows_of_days(history, touched, "measured_at")
     hourly = timeseries.hourly_stats(rows, containers).withColumn("day_bucket", F.to_date("hour_bucket"))
     daily = timeseries.daily_stats(rows, containers, collections, with_hours=True)

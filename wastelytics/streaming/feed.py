@@ -126,7 +126,8 @@ def _tick(spark: SparkSession, root: str, store: str, as_of, emptyings: bool, ar
         _put(checked.groupBy(F.to_date("received_at").alias("arrival_date")).agg(F.count("*").alias("received"), F.count_if(rejected).alias("rejected")), store, "arrivals", tick)
         _put(checked.where(rejected), store, "quarantine", tick)
         kept = _part(spark, store, "readings", _KEPT).where(F.col("tick") < tick)
-        new = _new_readings(checked.where(~rejected), t.fill_history, kept).persist()
+        # Read several times: a partition per core, as a micro-batch is small for all those of a shuffle.
+        new = _new_readings(checked.where(~rejected), t.fill_history, kept).repartition(spark.sparkContext.defaultParallelism).persist()
         _flagged(new, t.fill_history, kept, t.collections if emptyings else t.collections.limit(0)).withColumns({"month": F.date_format("measured_at", "yyyy-MM"), "tick": F.lit(tick)}).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic").partitionBy("month", "tick").parquet(os.path.join(store, "readings"))
     finally:
