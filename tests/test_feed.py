@@ -125,3 +125,27 @@ def test_a_small_batch_takes_few_partitions(spark, sf0001, scratch, monkeypatch)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", shuffled)
     assert parts == [spark.sparkContext.defaultParallelism]
+
+
+def test_orders_only_the_last_event_before_a_batch(spark, scratch, monkeypatch):
+    """A small fleet made up for the test: five earlier readings of container 1, all of container 2 over a week old."""
+    from decimal import Decimal as D
+
+    at = lambda day, h, m=0, s=0: dt.datetime(2026, 4, day, h, m, s)
+    root = f"{scratch}/tables"
+    put = lambda name, rows: spark.createDataFrame(rows, schema=feed.SCHEMAS[name]).write.parquet(f"{root}/{name}.parquet")
+    put("containers", [(n, 0.0, 0.0, None, None, D(1000), D(0), "empty", D(70), at(1, 0), True) for n in (1, 2)])
+    put("fill_history", [(n, 1, 1, D(10 * n), None, None, False, at(19, n)) for n in range(1, 6)] + [(n, 2, 2, D(n), None, None, False, at(2, n)) for n in (7, 8)])
+    put("collections", [])
+    ordered, neighbours = [], feed.with_neighbours
+    monkeypatch.setattr(feed, "with_neighbours", lambda events, *a, **how: ordered.append(events.count()) or neighbours(events, *a, **how))
+    arrive = lambda n, rows: spark.createDataFrame(rows, schema=feed.SCHEMAS["incoming_readings"]).coalesce(1).write.parquet(f"{scratch}/in/slice={n}")
+    flags = lambda: {(r["container_id"], r["measured_at"]): r["is_outlier"] for r in feed.kept_readings(spark, f"{scratch}/store").collect()}
+    # The last levels are 50 and 8.
+    arrive(1, [(1, 1, 5.0, None, None, at(20, 10, 0, 10), at(20, 12)), (2, 2, 48.0, None, None, at(20, 10, 0, 20), at(20, 12))])
+    run(spark, f"{scratch}/in", root, f"{scratch}/store")
+    assert ordered == [4] and flags() == {(1, at(20, 10, 0, 10)): True, (2, at(20, 10, 0, 20)): False}
+    # It arrived earlier than the kept reading of its minute, so it is compared with the 50 before that.
+    arrive(2, [(1, 1, 60.0, None, None, at(20, 10, 0, 30), at(20, 11))])
+    run(spark, f"{scratch}/in", root, f"{scratch}/store")
+    assert ordered == [4, 2] and flags() == {(1, at(20, 10, 0, 30)): False, (2, at(20, 10, 0, 20)): False}

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -73,12 +74,13 @@ def _new_readings(valid: DataFrame, history: DataFrame, kept: DataFrame) -> Data
         F.lit(False).alias("is_outlier"), "received_at", "arrival", F.lit(False).alias("mends"))
 
 
-def _flagged(new: DataFrame, history: DataFrame, kept: DataFrame, collections: DataFrame) -> DataFrame:
+def _flagged(new: DataFrame, history: DataFrame, kept: DataFrame, collections: DataFrame, hold: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``new`` with jump flags, and earlier kept readings whose flag changes since a new one precedes them.
 
-    A reading is compared with the level before it, be it a reading or what an emptying left. Only
-    events from a week before the first new reading on are read; just for containers silent all
-    that week, the older ones are too.
+    A reading is compared with the level before it, be it a reading or what an emptying left. Of what
+    precedes the first new reading, only each container's last event is put in order with the rest. It
+    is looked up in the week before, and further back just for containers silent all that week.
+    ``hold`` persists what is read more than once.
     """
     lo, _ = ingest.time_bounds(new)
     if lo is None:
@@ -91,13 +93,18 @@ def _flagged(new: DataFrame, history: DataFrame, kept: DataFrame, collections: D
     stored = event(history, "measured_at", True, "fill_rate", "history", none).unionByName(
         event(_current(kept).select(*new.columns), "measured_at", True, "fill_rate", "kept", row)).unionByName(
         event(collections, "collected_at", False, "fill_rate_after", "emptying", none)).join(touched, "container_id", "left_semi")
-    near = stored.where(F.col("at") >= ts(lo - LOOKBACK))
-    silent = touched.join(near.where(F.col("at") < ts(lo)), "container_id", "left_anti")
+    start = lo.replace(second=0, microsecond=0)  # a new reading can beat a kept one that is earlier in its minute
+
+    def last(events: DataFrame) -> DataFrame:
+        found = events.groupBy("container_id").agg(F.max_by(F.struct(*SERIES, "level"), F.struct(*SERIES)).alias("_e"))
+        return found.select("container_id", "_e.*", F.lit("history").alias("of"), none.alias("row"))
+
+    week = stored.where((F.col("at") >= ts(start - LOOKBACK)) & (F.col("at") < ts(start)))
+    before = hold(last(week).coalesce(new.sparkSession.sparkContext.defaultParallelism))
+    near = stored.where(F.col("at") >= ts(start)).unionByName(before)
+    silent = touched.join(before, "container_id", "left_anti")
     if not silent.isEmpty():
-        fields = [c for c in stored.columns if c != "container_id"]
-        far = stored.where(F.col("at") < ts(lo - LOOKBACK)).join(silent, "container_id", "left_semi")
-        far = far.groupBy("container_id").agg(F.max_by(F.struct(*fields), F.struct(*SERIES)).alias("_e")).select("container_id", "_e.*")
-        near = near.unionByName(far)
+        near = near.unionByName(last(stored.where(F.col("at") < ts(start - LOOKBACK)).join(silent, "container_id", "left_semi")))
     # A new reading takes the place of a kept one of its minute that it beats.
     minute = minute_of(F.col("at")).alias("minute")
     beaten = new.select("container_id", minute_of(F.col("measured_at")).alias("minute"))
@@ -120,20 +127,25 @@ def _everything(spark: SparkSession, t: Tables, store: str, days: DataFrame) ->
 def _tick(spark: SparkSession, root: str, store: str, as_of, emptyings: bool, arrivals: DataFrame, tick: int) -> None:
     """All that one micro-batch changes. The tables are read anew, so new emptyings and containers count."""
     t = Tables(spark, root)
-    checked, new = ingest.validate_readings(arrivals, t.containers, as_of).persist(), None
+    held = []
+
+    def hold(rows: DataFrame) -> DataFrame:
+        held.append(rows.persist())
+        return rows
+
+    checked = hold(ingest.validate_readings(arrivals, t.containers, as_of))
     try:
         rejected = F.col("reject_reason").isNotNull()
         _put(checked.groupBy(F.to_date("received_at").alias("arrival_date")).agg(F.count("*").alias("received"), F.count_if(rejected).alias("rejected")), store, "arrivals", tick)
         _put(checked.where(rejected), store, "quarantine", tick)
         kept = _part(spark, store, "readings", _KEPT).where(F.col("tick") < tick)
         # Read several times: a partition per core, as a micro-batch is small for all those of a shuffle.
-        new = _new_readings(checked.where(~rejected), t.fill_history, kept).repartition(spark.sparkContext.defaultParallelism).persist()
-        _flagged(new, t.fill_history, kept, t.collections if emptyings else t.collections.limit(0)).withColumns({"month": F.date_format("measured_at", "yyyy-MM"), "tick": F.lit(tick)}).write.mode("overwrite").option(
+        new = hold(_new_readings(checked.where(~rejected), t.fill_history, kept).repartition(spark.sparkContext.defaultParallelism))
+        _flagged(new, t.fill_history, kept, t.collections if emptyings else t.collections.limit(0), hold).withColumns({"month": F.date_format("measured_at", "yyyy-MM"), "tick": F.lit(tick)}).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic").partitionBy("month", "tick").parquet(os.path.join(store, "readings"))
     finally:
-        checked.unpersist()
-        if new is not None:
-            new.unpersist()
+        for rows in held:
+            rows.unpersist()
     own = _part(spark, store, "readings", _KEPT).where((F.col("tick") == tick) & ~F.col("mends"))
     none = t.fill_history.limit(0)
     _put(ingest.threshold_alerts(storage.history_with_store(none, own), t.containers), store, "notifications", tick)
