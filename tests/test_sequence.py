@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from wastelytics.functions.sequence import IDX, global_row_number, over_row_chunks, running, with_row_index
+from wastelytics.functions.sequence import BUCKET, IDX, global_row_number, over_row_chunks, running, with_row_index
+from wastelytics.operators import forecast as fc
 
 
 @pytest.fixture(scope="module")
@@ -48,3 +49,19 @@ def test_global_row_number_is_a_total_order(spark, rows):
     assert [r["rank"] for r in ranked] == list(range(1, rows.count() + 1))
     keys = [(r.t, r.k, r.tie) for r in ranked]
     assert keys == sorted(keys)
+
+
+def test_dropping_repeats_and_numbering_move_the_readings_once(spark):
+    at = "timestamp_ntz'2026-04-{} {}'"
+    rows = [(1, 1, at.format("01", "10:00:00"), 10), (2, 1, at.format("01", "10:00:00"), 99), (3, 1, at.format("01", "09:00:00"), 20),
+            (4, 1, at.format("02", "08:00:00"), 30), (5, 2, at.format("02", "08:00:00"), 40)]
+    history = spark.sql(" union all ".join(
+        f"select {k}L key_history, {c}L container_id, {t} measured_at, {fill}.0BD fill_rate, false is_outlier" for k, c, t, fill in rows))
+    containers = spark.sql("select id key_container, true is_active, 100 capacity_liters, 1 type_id, 1L zone_id from range(1, 3)")
+    got = fc.sequenced_base(history, containers)
+    assert sorted((r.key_history, r[IDX]) for r in got.collect()) == [(1, 1), (3, 0), (4, 2), (5, 0)]
+    assert sorted(got.collect()) == sorted(fc.sequenced(fc.training_base(history, containers)).collect())
+    kept = fc.training_base(history, containers, F.date_trunc("day", "measured_at"))
+    numbered = kept.withColumn("n", F.row_number().over(Window.partitionBy("container_id", BUCKET).orderBy("measured_at")))
+    plan = numbered._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1, plan
