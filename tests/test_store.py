@@ -97,3 +97,7 @@ def test_archived_months_leave_the_live_store(spark, sf0001, scratch):
     assert where() == {(3, True), (4, False)}
     kept = storage.read_months(spark, store).select(*history.columns)
     assert kept.exceptAll(history).count() == history.exceptAll(kept).count() == 0
+
+
+def test_a_task_can_sort_an_archived_file_in_memory():
+    assert storage.ROWS_PER_ARCHIVE_FILE * 128 <= 512 * 2**20

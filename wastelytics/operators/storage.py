@@ -26,7 +26,7 @@ from ..sources.schemas import READING, SCHEMAS
 from . import timeseries
 
 MONTH = "month"
-ROWS_PER_ARCHIVE_FILE = 20_000_000
+ROWS_PER_ARCHIVE_FILE = 2_000_000  # one task sorts them, at about 128 bytes each
 
 
 def exists(spark: SparkSession, path: str) -> bool:
