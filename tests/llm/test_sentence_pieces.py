@@ -1,6 +1,7 @@
 import os
 import random
 import struct
+from dataclasses import replace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -82,3 +83,29 @@ def test_ids_of_a_merged_model_equal_the_library(odd_docs):
     texts += ["".join(random.choice(letters) for _ in range(size)) for letters in ("a", "ab", "aeinrst ", "=-_ 01", "é漢🙂 x") for size in (1, 2, 3, 9, 60, 3000)]
     for text in texts:
         assert sp.encode(text, pieces) == pieces.model.encode(text)
+
+
+def test_search_tries_few_pieces_for_a_character():
+    pieces = sp.load_pieces(sp.default_model())
+    tried = []
+
+    class Counted(dict):
+        def __missing__(self, pair):
+            tried.append(pair)
+            return neighbours[pair]
+
+    neighbours, pieces = pieces.neighbours, replace(pieces)
+    pieces.neighbours = Counted()
+    text = "▁internationalisation▁counterrevolutionaries▁straightforwardness"
+    assert "".join(sp.viterbi(text, pieces)) == text
+    assert len(tried) < 2.2 * len(text)
+
+
+def test_frequent_words_are_searched_once(monkeypatch):
+    pieces = replace(sp.load_pieces(sp.default_model()))
+    searched, search = [], sp._ids
+    monkeypatch.setattr(sp, "_REMEMBERED", 8)
+    monkeypatch.setattr(sp, "_ids", lambda word, pieces: searched.append(word) or search(word, pieces))
+    text = " ".join(f"often {'x' * n}" for n in range(1, 25))
+    assert sp.encode(text, pieces) == pieces.model.encode(text)
+    assert searched.count("▁often") == 1

@@ -61,33 +61,38 @@ class Pieces:
         self.remembered, self.neighbours = _Words(self), _Neighbours(self)
 
 
-class _Words(dict):
-    """The packed ids of words, each searched when it is first asked for."""
+class _Remembered(dict):
+    """What was found of late. Frequent keys stay: one in ``older`` is taken over when it is asked for."""
 
     def __init__(self, pieces: Pieces):
         super().__init__()
-        self.pieces = pieces
+        self.pieces, self.older = pieces, {}
 
-    def __missing__(self, word: str) -> bytes:
-        ids = array("i", _ids(word, self.pieces)).tobytes()
-        if len(self) >= _REMEMBERED:
+    def keep(self, key, found) -> None:
+        if len(self) >= _REMEMBERED // 2:
+            self.older = dict(self)
             self.clear()
+        self[key] = found
+
+
+class _Words(_Remembered):
+    """The packed ids of words, each searched when it is first asked for."""
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.older.get(word) or array("i", _ids(word, self.pieces)).tobytes()
         if len(word) <= 2 * self.pieces.longest:
-            self[word] = ids
+            self.keep(word, ids)
         return ids
 
 
-class _Neighbours(dict):
+class _Neighbours(_Remembered):
     """Whether the merges leave two pieces as they are when one follows the other."""
 
-    def __init__(self, pieces: Pieces):
-        super().__init__()
-        self.pieces = pieces
-
     def __missing__(self, pair: tuple[str, str]) -> bool:
-        if len(self) >= _REMEMBERED:
-            self.clear()
-        self[pair] = found = merged("".join(pair), self.pieces) == [piece for piece in pair if piece]
+        found = self.older.get(pair)
+        if found is None:
+            found = merged("".join(pair), self.pieces) == [piece for piece in pair if piece]
+        self.keep(pair, found)
         return found
 
 
@@ -114,13 +119,15 @@ def load_pieces(path: str) -> Pieces:
 
 def merged(text: str, pieces: Pieces) -> list[str]:
     """The pieces of a short text by merging: the best-ranked pair first, the leftmost of equals."""
-    parts, scores = list(text), pieces.scores
-    while True:
-        pairs = [(-scores[pair][0], at) for at, pair in enumerate(map(str.__add__, parts, parts[1:])) if pair in scores]
-        if not pairs:
-            return parts
-        at = min(pairs)[1]
+    parts, scores, none = list(text), pieces.scores, (-math.inf, -1)
+    ranks = [scores.get(pair, none)[0] for pair in map(str.__add__, parts, parts[1:])]  # of each part with the next
+    while ranks and (best := max(ranks)) > -math.inf:
+        at = ranks.index(best)
         parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        del ranks[at]
+        for changed in range(max(at - 1, 0), min(at + 1, len(ranks))):
+            ranks[changed] = scores.get(parts[changed] + parts[changed + 1], none)[0]
+    return parts
 
 
 def viterbi(text: str, pieces: Pieces) -> Iterator[str]:
@@ -132,15 +139,18 @@ def viterbi(text: str, pieces: Pieces) -> Iterator[str]:
     scores, neighbours, longest, by_merges = pieces.scores, pieces.neighbours, pieces.longest, pieces.by_merges
     best, last, done = {0: 0.0}, {0: ""}, 0  # score and last piece of each prefix, by its length
     for end in range(1, len(text) + 1):
-        starts = range(end - longest if end > longest else 0, end)
+        first = end - longest if end > longest else 0
         if by_merges:
-            for start in reversed(starts):  # exactly one piece fits, mostly a short one
-                piece = text[start:end]
-                if (piece in scores or start == end - 1) and neighbours[last[start], piece]:
-                    last[end] = piece
-                    break
+            # Exactly one piece fits: mostly the one before with this character added, or else a short one.
+            piece = last[end - 1] + text[end - 1]
+            if not (piece in scores and neighbours[last[end - len(piece)], piece]):
+                for start in range(end - 1, first - 1, -1):
+                    piece = text[start:end]
+                    if (piece in scores or start == end - 1) and neighbours[last[start], piece]:
+                        break
+            last[end] = piece
         else:
-            for start in starts:
+            for start in range(first, end):
                 piece = text[start:end]
                 if piece in scores or start == end - 1:
                     score = best[start] + (scores[piece][0] if piece in scores else pieces.unknown)
